@@ -11,8 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import cleaning, evaluation, features, profile, splits
+from paddock.plans import models, stacking
 from paddock.plans.inputs import RaceData
-from paddock.sources import landing
+from paddock.session import scratch_path
+from paddock.sources import incremental, landing
+from paddock.sources.tables import table_path
+from paddock.streaming import results as results_stream
+from paddock.streaming import weather as weather_stream
 
 
 def collect_results(spark: SparkSession, root: str) -> DataFrame:
@@ -196,3 +201,108 @@ def target_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 def grid_finish_trend(spark: SparkSession, root: str) -> DataFrame:
     return profile.grid_finish_trend(RaceData(spark, root).features)
+
+
+def linear_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.linear_model(RaceData(spark, root).training)
+
+
+def random_forest(spark: SparkSession, root: str) -> DataFrame:
+    return models.single_model(RaceData(spark, root).training, "random_forest")
+
+
+def boost_fast(spark: SparkSession, root: str) -> DataFrame:
+    return models.single_model(RaceData(spark, root).training, "boost_fast")
+
+
+def boost_slow(spark: SparkSession, root: str) -> DataFrame:
+    return models.single_model(RaceData(spark, root).training, "boost_slow")
+
+
+def boost_deep(spark: SparkSession, root: str) -> DataFrame:
+    return models.single_model(RaceData(spark, root).training, "boost_deep")
+
+
+def ridge_meta(spark: SparkSession, root: str) -> DataFrame:
+    return models.ridge_meta(RaceData(spark, root).training)
+
+
+def model_suite(spark: SparkSession, root: str) -> DataFrame:
+    return models.model_suite(RaceData(spark, root).training)
+
+
+def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    return models.model_leaderboard(models.model_suite(RaceData(spark, root).training))
+
+
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    return models.feature_importance(RaceData(spark, root).training)
+
+
+def learning_curve(spark: SparkSession, root: str) -> DataFrame:
+    return models.learning_curve(RaceData(spark, root).training)
+
+
+def predict_race(spark: SparkSession, root: str, model: str = "linear_model",
+                 race: tuple[int, int, int] | None = None) -> DataFrame:
+    d = RaceData(spark, root)
+    series_id, season, round_ = race or default_race(d.features)
+    pick = (F.col("series_id") == series_id) & (F.col("season") == season) & (F.col("round") == round_)
+    race_rows = d.training.where(pick)
+    return models.predict_race(d.training, race_rows, model)
+
+
+def stack_holdout(spark: SparkSession, root: str) -> DataFrame:
+    return stacking.stack_holdout(RaceData(spark, root).training)
+
+
+def stack_delta_rank(spark: SparkSession, root: str) -> DataFrame:
+    return stacking.stack_delta_rank(RaceData(spark, root).twelve)
+
+
+def upsert_results(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the exports batch by batch into a stored raw table under the shared checkpoint folder."""
+    d = RaceData(spark, root)
+    return incremental.upsert_results(spark, d.tables, scratch_path(spark, "upsert_results"))
+
+
+def resume_collection(spark: SparkSession, root: str, runs_of: int = 1) -> DataFrame:
+    """Land results, qualifying and weather race by race, stopping after every batch and
+    restarting until nothing is pending; returns the landed results."""
+    d = RaceData(spark, root)
+    state = scratch_path(spark, "resume_collection")
+    n_races = d.tables.session_loads.where(F.col("outcome") == "ok").select("series_id", "season", "round").distinct().count()
+    job = incremental.ResumableCollection(spark, d.tables, state, races_per_batch=max(1, -(-n_races // 4)))
+    while job.run(max_batches=runs_of):
+        pass
+    return job.read("results")
+
+
+def stream_results_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the exports into stored raw and cleaned tables; returns the cleaned table."""
+    d = RaceData(spark, root)
+    tables = results_stream.ResultTables.under(scratch_path(spark, "stream_results"))
+    results_stream.run_results_stream(
+        spark, table_path(root, "race_results"), d.tables.event_schedule, d.tables.session_loads, tables
+    )
+    return results_stream.read_cleaned(spark, tables)
+
+
+def live_standings_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the exports and keep driver standings per series and season current."""
+    d = RaceData(spark, root)
+    tables = results_stream.ResultTables.under(scratch_path(spark, "live_standings"))
+    results_stream.run_results_stream(
+        spark, table_path(root, "race_results"), d.tables.event_schedule, d.tables.session_loads, tables
+    )
+    return results_stream.read_standings(spark, tables)
+
+
+def stream_weather_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the weather samples into a per-race weather table; returns the table."""
+    d = RaceData(spark, root)
+    folder = scratch_path(spark, "stream_weather")
+    weather_stream.run_weather_stream(
+        spark, table_path(root, "weather_samples"), d.tables.session_loads, f"{folder}/weather", f"{folder}/_checkpoint"
+    )
+    return weather_stream.read_weather(spark, f"{folder}/weather")

@@ -12,7 +12,7 @@ from functools import cache
 from pathlib import Path
 
 _PACKAGE = Path(__file__).resolve().parent.parent
-_FOLDERS = ("sources", "operators", "plans")
+_FOLDERS = ("sources", "operators", "plans", "streaming")
 
 # The jobs and intermediate relations each SQL file reads, besides the landing tables.
 DEPENDS: dict[str, tuple[str, ...]] = {
@@ -77,6 +77,11 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "correlation_matrix": ("feature_table",),
     "target_correlation": ("correlation_matrix",),
     "grid_finish_trend": ("feature_table",),
+    "upsert_results": ("collect_results",),
+    "resume_collection": ("collect_results",),
+    "stream_results_ingest": ("clean_results",),
+    "stream_weather_rollup": ("collect_weather",),
+    "live_standings_stream": ("clean_results",),
 }
 
 
