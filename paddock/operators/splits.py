@@ -64,16 +64,16 @@ def contiguous_folds(training: DataFrame, k: int = 5) -> DataFrame:
     rows = training.where(F.col("split") == "train").select(*ROW_KEY, "driver")
     per_race = rows.groupBy("season", "round", "series_id").agg(F.count(F.lit(1)).alias("_c"))
     per_slot = per_race.groupBy("season", "round").agg(F.sum("_c").alias("_slot"))
-    # One row per (season, round): a calendar-sized table whose size does not grow with data.
+    # One row per (season, round): a calendar-sized table whose size does not grow with data,
+    # so its prefix sums and the grand total run in one small partition.
+    calendar = Window.orderBy("season", "round")
     slot_offset = per_slot.select(
         "season",
         "round",
-        F.coalesce(
-            F.sum("_slot").over(
-                Window.orderBy("season", "round").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_slot_offset"),
+        F.coalesce(F.sum("_slot").over(calendar.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+            "_slot_offset"
+        ),
+        F.sum("_slot").over(Window.partitionBy()).alias("_n"),
     )
     race_offset = per_race.select(
         "season",
@@ -86,14 +86,14 @@ def contiguous_folds(training: DataFrame, k: int = 5) -> DataFrame:
             F.lit(0),
         ).alias("_race_offset"),
     )
-    n = rows.agg(F.count(F.lit(1))).scalar()
     within = F.row_number().over(Window.partitionBy(*RACE).orderBy("driver", "driver_id"))
     numbered = (
         rows.select(*ROW_KEY, within.alias("_rn"))
         .join(race_offset, ["season", "round", "series_id"])
-        .join(slot_offset, ["season", "round"])
+        .join(F.broadcast(slot_offset), ["season", "round"])
         .withColumn("_i", F.col("_slot_offset") + F.col("_race_offset") + F.col("_rn"))
     )
+    n = F.col("_n")
     q = F.floor(n / k)
     r = n - q * k
     big = r * (q + 1)

@@ -8,17 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paddock.operators import cleaning, features, splits
 from paddock.sources import landing
+from paddock.session import ensure_checkpoint_dir
 from paddock.sources.tables import Tables
 
 
 class RaceData:
-    """Lazily built frames of one landing folder; each property is a lazy DataFrame plan."""
+    """Lazily built frames of one landing folder; each property is a lazy DataFrame plan.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Frames named in `reuse` are checkpointed to the shared checkpoint folder the first time
+    they are used, so a job that reads them from several branches computes them once and a
+    lost executor does not recompute their lineage.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, reuse: frozenset[str] | set[str] = frozenset()):
         self.spark = spark
         self.root = root
+        self.reuse = frozenset(reuse)
         self.tables = Tables(spark, root)
 
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        if name not in self.reuse:
+            return df
+        ensure_checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     @cached_property
     def raw_results(self) -> DataFrame:
         t = self.tables
@@ -26,23 +39,23 @@ class RaceData:
 
     @cached_property
     def qualifying(self) -> DataFrame:
-        return landing.collect_qualifying(self.tables.session_laps, self.tables.session_loads)
+        return self._keep(landing.collect_qualifying(self.tables.session_laps, self.tables.session_loads), "qualifying")
 
     @cached_property
     def weather(self) -> DataFrame:
-        return landing.collect_weather(self.tables.weather_samples, self.tables.session_loads)
+        return self._keep(landing.collect_weather(self.tables.weather_samples, self.tables.session_loads), "weather")
 
     @cached_property
     def cleaned(self) -> DataFrame:
-        return cleaning.clean_results(self.raw_results)
+        return self._keep(cleaning.clean_results(self.raw_results), "cleaned")
 
     @cached_property
     def features(self) -> DataFrame:
-        return features.feature_table(self.cleaned, self.qualifying, self.weather)
+        return self._keep(features.feature_table(self.cleaned, self.qualifying, self.weather), "features")
 
     @cached_property
     def strict_features(self) -> DataFrame:
-        return features.strict_feature_table(self.cleaned, self.qualifying, self.weather)
+        return self._keep(features.strict_feature_table(self.cleaned, self.qualifying, self.weather), "strict_features")
 
     @cached_property
     def extended(self) -> DataFrame:
@@ -54,7 +67,7 @@ class RaceData:
 
     @cached_property
     def training(self) -> DataFrame:
-        return splits.training_frame(self.features)
+        return self._keep(splits.training_frame(self.features), "training")
 
     @cached_property
     def twelve(self) -> DataFrame:

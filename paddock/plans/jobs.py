@@ -113,7 +113,7 @@ def strict_extended_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def leak_audit(spark: SparkSession, root: str) -> DataFrame:
-    d = RaceData(spark, root)
+    d = RaceData(spark, root, reuse={"cleaned", "qualifying", "weather", "features"})
     return features.leak_audit(d.features, d.strict_features, d.extended, d.strict_extended)
 
 
@@ -126,7 +126,7 @@ def training_frame(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contiguous_folds(spark: SparkSession, root: str) -> DataFrame:
-    return splits.contiguous_folds(RaceData(spark, root).training)
+    return splits.contiguous_folds(RaceData(spark, root, reuse={"training"}).training)
 
 
 def baseline_mae(spark: SparkSession, root: str) -> DataFrame:
@@ -159,7 +159,7 @@ def best_worst_races(spark: SparkSession, root: str) -> DataFrame:
 
 
 def error_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return evaluation.error_histogram(_ranked_fixed(RaceData(spark, root)))
+    return evaluation.error_histogram(_ranked_fixed(RaceData(spark, root, reuse={"training"})))
 
 
 def race_predictability(spark: SparkSession, root: str) -> DataFrame:
