@@ -362,3 +362,8 @@ def race_calendar(features: DataFrame) -> DataFrame:
     races = features.select(*RACE).distinct()
     ord_ = F.row_number().over(Window.partitionBy("series_id").orderBy(F.col("season").desc(), F.col("round")))
     return races.select(*RACE, ord_.alias("ord"))
+
+
+def chronological_head(df: DataFrame, n: int = 10) -> DataFrame:
+    """The first n rows in race order (season, round, series, driver): a preview of a table."""
+    return df.orderBy("season", "round", "series_id", "driver", "driver_id").limit(n)

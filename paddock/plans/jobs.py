@@ -121,6 +121,11 @@ def race_calendar(spark: SparkSession, root: str) -> DataFrame:
     return features.race_calendar(RaceData(spark, root).features)
 
 
+def chronological_head(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """A preview of the feature table: its first rows in race order."""
+    return features.chronological_head(RaceData(spark, root).features, n)
+
+
 def training_frame(spark: SparkSession, root: str) -> DataFrame:
     return RaceData(spark, root).training.select(*splits.TRAINING_COLUMNS)
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark import StorageLevel
@@ -105,6 +106,16 @@ def fit(name: str, train: DataFrame, feature_cols: Sequence[str] = BASE_FEATURES
     return estimator(name, label=label, weight=weight, prediction_col=prediction_col, params=params).fit(train)
 
 
+def fit_all(specs: Sequence[tuple], parallelism: int = 8) -> list:
+    """Fit independent learners concurrently; each spec is the argument tuple of `fit`.
+
+    Spark schedules the jobs of concurrent fits side by side, so small fits do not wait for
+    each other (as CrossValidator's `parallelism` does for candidates).
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(specs)))) as pool:
+        return list(pool.map(lambda spec: fit(*spec[0], **spec[1]), specs))
+
+
 def abs_error_mean(pred: str | Column, label: str = LABEL) -> Column:
     p = F.col(pred) if isinstance(pred, str) else pred
     return F.avg(F.abs(p - F.col(label)))
@@ -149,9 +160,10 @@ def linear_model(training: DataFrame, feature_cols: Sequence[str] = BASE_FEATURE
 def model_suite(training: DataFrame, feature_cols: Sequence[str] = BASE_FEATURES) -> DataFrame:
     """Holdout MAE of every base learner fitted on the training seasons, beside the grid baseline."""
     train, test = _frames(training, feature_cols)
+    fitted = fit_all([((name, train, feature_cols), {"prediction_col": f"pred_{name}"}) for name in BASE_MODELS])
     scored = test
-    for name in BASE_MODELS:
-        scored = fit(name, train, feature_cols, prediction_col=f"pred_{name}").transform(scored)
+    for model in fitted:
+        scored = model.transform(scored)
     maes = scored.agg(
         abs_error_mean(F.col("grid_position").cast("double")).alias("grid_baseline"),
         *[abs_error_mean(f"pred_{n}").alias(n) for n in BASE_MODELS],

@@ -77,6 +77,7 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "correlation_matrix": ("feature_table",),
     "target_correlation": ("correlation_matrix",),
     "grid_finish_trend": ("feature_table",),
+    "chronological_head": ("feature_table",),
     "upsert_results": ("collect_results",),
     "resume_collection": ("collect_results",),
     "stream_results_ingest": ("clean_results",),

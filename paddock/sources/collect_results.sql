@@ -3,8 +3,11 @@ WITH usable AS (
   SELECT DISTINCT session_key FROM session_loads WHERE outcome = 'ok'
 ),
 sched AS (
-  SELECT series_id, season, round_number AS "round", event_name, location AS circuit_name
+  SELECT series_id, season, round_number AS "round",
+    arg_max(event_name, (published_at, event_key)) AS event_name,
+    arg_max(location, (published_at, event_key)) AS circuit_name
   FROM event_schedule WHERE round_number >= 1
+  GROUP BY series_id, season, round_number
 ),
 ranked AS (
   SELECT r.*, row_number() OVER (

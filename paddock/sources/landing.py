@@ -47,13 +47,16 @@ def keep_usable(df: DataFrame, session_loads: DataFrame) -> DataFrame:
 
 
 def scheduled_rounds(event_schedule: DataFrame) -> DataFrame:
-    """Race rounds of the schedule (round 0, pre-season testing, excluded) with their names."""
-    return event_schedule.where(F.col("round_number") >= 1).select(
-        "series_id",
-        "season",
-        F.col("round_number").alias("round"),
-        "event_name",
-        F.col("location").alias("circuit_name"),
+    """Race rounds of the schedule (round 0, pre-season testing, excluded) with their names.
+
+    One row per race: if a round was published more than once, the latest publication wins.
+    """
+    latest = F.max(F.struct("published_at", "event_key", "event_name", "location")).alias("_s")
+    return (
+        event_schedule.where(F.col("round_number") >= 1)
+        .groupBy("series_id", "season", F.col("round_number").alias("round"))
+        .agg(latest)
+        .select("series_id", "season", "round", "_s.event_name", F.col("_s.location").alias("circuit_name"))
     )
 
 
@@ -133,14 +136,15 @@ def collect_weather(weather_samples: DataFrame, session_loads: DataFrame) -> Dat
     """Per race: 1 if any usable sample recorded rain, else 0; mean air temperature.
 
     Repeated samples (same session and timestamp) count once; NULL and NaN temperatures are
-    skipped. The samples are hash-partitioned by race once, so de-duplication and the race
-    aggregate share one shuffle.
+    skipped. De-duplication is a grouped aggregate that combines copies on the map side, so a
+    session landed many times never reaches one task whole; the race aggregate then runs on
+    distinct samples.
     """
     samples = keep_usable(
         weather_samples.select("session_key", *RACE, "sample_ts", "rainfall", "air_temp"),
         session_loads,
     )
-    distinct = samples.repartition(*RACE).dropDuplicates([*RACE, "session_key", "sample_ts"])
+    distinct = samples.dropDuplicates(["session_key", "sample_ts"])
     return distinct.groupBy(*RACE).agg(
         F.max(F.when(F.col("rainfall"), 1).otherwise(0)).alias("is_wet_race"),
         F.avg(nan_to_null("air_temp")).alias("air_temp"),

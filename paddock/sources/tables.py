@@ -52,3 +52,11 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("seas
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def union_sessions(frames: list[DataFrame]) -> DataFrame:
+    """Append per-session tables by column name, keeping duplicates; missing columns are NULL."""
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
