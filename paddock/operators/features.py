@@ -264,10 +264,13 @@ def strict_feature_table(cleaned: DataFrame, qualifying: DataFrame, weather: Dat
 
 
 def finish_prior(finishers: DataFrame, before_season: int | None = None) -> Column:
-    """Mean finish of the given rows (optionally only seasons before `before_season`), as a
-    scalar subquery column that Spark evaluates once."""
+    """Mean finish of the given rows (optionally only seasons before `before_season`).
+
+    One aggregate computes it and the single number is used as a literal, so the rows are
+    not re-read wherever the prior appears.
+    """
     rows = finishers if before_season is None else finishers.where(F.col("season") < before_season)
-    return rows.agg(F.avg(F.col("finish_position").cast("double"))).scalar()
+    return F.lit(rows.agg(F.avg(F.col("finish_position").cast("double"))).first()[0]).cast("double")
 
 
 def extended_features(features: DataFrame, strict: bool = False, test_season: int = 2025) -> DataFrame:

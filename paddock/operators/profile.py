@@ -22,35 +22,28 @@ def finish_density(features: DataFrame, points: int = 200, bins: int = 20) -> Da
     """
     x = F.col(LABEL).cast("double")
     stats = features.agg(
-        F.struct(F.count(x).alias("n"), F.stddev_samp(x).alias("sd"), F.min(x).alias("lo"), F.max(x).alias("hi"))
-    ).scalar()
-    n, sd, lo, hi = (stats[c] for c in ("n", "sd", "lo", "hi"))
-    h = sd * F.pow(n.cast("double"), F.lit(-0.2))
-    valid = (n >= 2) & (sd > 0)
+        F.count(x).alias("n"), F.stddev_samp(x).alias("sd"), F.min(x).alias("lo"), F.max(x).alias("hi")
+    ).first()
     spark = features.sparkSession
+    n, sd = stats["n"], stats["sd"]
+    lo = float(stats["lo"]) if stats["lo"] is not None else 0.0
+    hi = float(stats["hi"]) if stats["hi"] is not None else 0.0
     grid = spark.range(0, points, numPartitions=1).select(
-        F.col("id").cast("int").alias("j"), (lo + F.col("id") * (hi - lo) / (points - 1)).alias("x")
+        F.col("id").cast("int").alias("j"), (F.lit(lo) + F.col("id") * F.lit(hi - lo) / F.lit(float(points - 1))).alias("x")
     )
+    if n < 2 or sd is None or not sd > 0:
+        return grid.select("j", "x", F.lit(None).cast("double").alias("density"), F.lit(None).cast("double").alias("scaled_count"))
+    h = sd * n ** -0.2
     counts = features.where(x.isNotNull()).groupBy(x.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    contrib = counts.select(
-        "_v", "_c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j")
-    ).select(
-        "j",
-        (
-            F.col("_c")
-            * F.exp(-F.pow(lo + F.col("j") * (hi - lo) / (points - 1) - F.col("_v"), 2) / (2 * h * h))
-        ).alias("_k"),
+    point = F.lit(lo) + F.col("j") * F.lit(hi - lo) / F.lit(float(points - 1))
+    contrib = counts.select("_v", "_c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j")).select(
+        "j", (F.col("_c") * F.exp(-F.pow(point - F.col("_v"), 2) / F.lit(2 * h * h))).alias("_k")
     )
     summed = contrib.groupBy("j").agg(F.sum("_k").alias("_s"))
-    density = F.when(valid, F.col("_s") / (n * h * F.lit(math.sqrt(2 * math.pi))))
+    density = F.col("_s") / F.lit(n * h * math.sqrt(2 * math.pi))
     return (
         grid.join(summed, "j", "left")
-        .select(
-            "j",
-            "x",
-            density.alias("density"),
-            F.when(valid, density * n * (hi - lo) / bins).alias("scaled_count"),
-        )
+        .select("j", "x", density.alias("density"), (density * F.lit(n * (hi - lo) / bins)).alias("scaled_count"))
         .orderBy("j")
     )
 
@@ -104,11 +97,11 @@ def grid_finish_trend(features: DataFrame, points: int = 100, lo: float = 1.0, h
     y = F.col(LABEL).cast("double")
     fit = features.agg(
         F.try_divide(F.covar_pop(y, x), F.var_pop(x)).alias("slope"), F.avg(x).alias("mx"), F.avg(y).alias("my")
-    )
-    line = fit.select(
-        F.struct("slope", (F.col("my") - F.col("slope") * F.col("mx")).alias("intercept"))
-    ).scalar()
-    slope, intercept = line["slope"], line["intercept"]
+    ).first()
+    slope_v = fit["slope"]
+    intercept_v = None if slope_v is None else fit["my"] - slope_v * fit["mx"]
+    slope = F.lit(slope_v).cast("double")
+    intercept = F.lit(intercept_v).cast("double")
     spark = features.sparkSession
     k = spark.range(1, points + 1, numPartitions=1).select(F.col("id").cast("int").alias("k"))
     xs = F.lit(lo) + (F.col("k") - 1) * F.lit(hi - lo) / F.lit(float(points - 1))

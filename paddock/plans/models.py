@@ -151,7 +151,7 @@ def linear_model(training: DataFrame, feature_cols: Sequence[str] = BASE_FEATURE
     terms = [("intercept", float(model.intercept))] + [
         (c, float(w)) for c, w in zip(feature_cols, model.coefficients.toArray())
     ]
-    test_mae = model.transform(test).agg(abs_error_mean("prediction")).scalar()
+    test_mae = F.lit(model.transform(test).agg(abs_error_mean("prediction")).first()[0]).cast("double")
     return spark.createDataFrame(terms, "term string, coefficient double").select(
         "term", "coefficient", test_mae.alias("test_mae")
     )
@@ -173,7 +173,7 @@ def model_suite(training: DataFrame, feature_cols: Sequence[str] = BASE_FEATURES
 
 def model_leaderboard(suite: DataFrame) -> DataFrame:
     """Models by holdout MAE with the winner and the change against the grid baseline."""
-    baseline = suite.where(F.col("model") == "grid_baseline").agg(F.first("mae")).scalar()
+    baseline = F.lit(suite.where(F.col("model") == "grid_baseline").agg(F.first("mae")).first()[0]).cast("double")
     # A handful of rows, one per model: numbering them in one partition is cheap.
     place = F.row_number().over(Window.orderBy("mae", "model"))
     ranked = suite.select("model", "mae", place.cast("int").alias("place"))
