@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.operators.features import BASE_FEATURES
@@ -48,42 +48,41 @@ def finish_density(features: DataFrame, points: int = 200, bins: int = 20) -> Da
     )
 
 
-def _pair_corr(a: str, b: str) -> Column:
-    """Pearson correlation over rows where both are present; NULL if undefined.
-
-    Both standard deviations are taken on the pair's complete rows, and a zero deviation
-    gives NULL instead of an error.
-    """
-    both = F.col(a).isNotNull() & F.col(b).isNotNull()
-    xa = F.when(both, F.col(a).cast("double"))
-    xb = F.when(both, F.col(b).cast("double"))
-    cov = F.covar_samp(xa, xb)
-    den = F.stddev_samp(xa) * F.stddev_samp(xb)
-    return F.when(den > 0, F.try_divide(cov, den))
-
-
 CORRELATION_VARIABLES = (*BASE_FEATURES, LABEL)
 
 
 def correlation_matrix(features: DataFrame, variables: tuple[str, ...] = CORRELATION_VARIABLES) -> DataFrame:
-    """Strict lower triangle of pairwise-complete Pearson correlations, computed in one pass."""
+    """Strict lower triangle of pairwise-complete Pearson correlations, in one pass.
+
+    Each row yields one (pair, x, y) entry per variable pair through a generator, and a
+    grouped aggregate over the pairs combines them on the map side, so the shuffle carries
+    one partial row per pair and task whatever the row count.
+    """
     pairs = [(variables[i], variables[j]) for i in range(len(variables)) for j in range(i)]
-    aggs = [_pair_corr(a, b).alias(f"c{k}") for k, (a, b) in enumerate(pairs)]
-    row = features.agg(*aggs)
-    stack = F.array(
+    entries = F.array(
         *[
-            F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"), F.col(f"c{k}").alias("corr"))
-            for k, (a, b) in enumerate(pairs)
+            F.struct(
+                F.lit(a).alias("var_a"),
+                F.lit(b).alias("var_b"),
+                F.col(a).cast("double").alias("x"),
+                F.col(b).cast("double").alias("y"),
+            )
+            for a, b in pairs
         ]
     )
-    return row.select(F.inline(stack))
+    long = features.select(F.inline(entries)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = long.groupBy("var_a", "var_b").agg(
+        F.covar_samp("x", "y").alias("cov"), F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy")
+    )
+    corr = F.when((F.col("sx") > 0) & (F.col("sy") > 0), F.try_divide(F.col("cov"), F.col("sx") * F.col("sy")))
+    names = features.sparkSession.createDataFrame(pairs, "var_a string, var_b string")
+    return names.join(stats, ["var_a", "var_b"], "left").select("var_a", "var_b", corr.alias("corr"))
 
 
 def target_correlation(features: DataFrame, feature_cols: tuple[str, ...] = BASE_FEATURES) -> DataFrame:
     """Each feature's correlation with the finish label, numbered ascending (NULL last)."""
-    row = features.agg(*[_pair_corr(f, LABEL).alias(f) for f in feature_cols])
-    stack = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("corr")) for f in feature_cols])
-    long = row.select(F.inline(stack))
+    matrix = correlation_matrix(features, (*feature_cols, LABEL))
+    long = matrix.where(F.col("var_a") == LABEL).select(F.col("var_b").alias("feature"), "corr")
     from pyspark.sql import Window
 
     # Eight rows: numbering them in one partition is cheap.

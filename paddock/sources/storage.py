@@ -1,10 +1,11 @@
-"""Season-partitioned upserts into stored Parquet tables, and filesystem helpers.
-
-A stored table is Parquet partitioned by season. An upsert reads only the seasons a batch
-touches, merges them with the batch, stages the merged seasons beside the table (a folder
-starting with '_' that readers ignore) and then overwrites just those season partitions
-(dynamic partition overwrite). Merges are idempotent, so replaying a batch after a failure
-leaves the table unchanged.
+"""Partition-level upserts into stored Parquet tables, and filesystem helpers.
+
+A stored table is Parquet partitioned by season and by a hash bucket of the series, so that
+a batch touching a few series of one season rewrites only those few partitions instead of a
+whole season. An upsert reads only the partitions a batch touches, merges them with the
+batch, stages the merged partitions beside the table (a folder starting with '_' that readers
+ignore) and then overwrites just those partitions (dynamic partition overwrite). Merges are
+idempotent, so replaying a batch after a failure leaves the table unchanged.
 """
 
 from __future__ import annotations
@@ -12,9 +13,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Number of series buckets per season in stored tables.
+SERIES_BUCKETS = 64
+PARTITIONS = ("season", "series_bucket")
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -40,63 +45,68 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 
 def has_rows(spark: SparkSession, path: str) -> bool:
-    return exists(spark, path) and any(
-        not s.getPath().getName().startswith(("_", ".")) for s in _fs(spark, path)[0].listStatus(_fs(spark, path)[1])
-    )
+    if not exists(spark, path):
+        return False
+    fs, p = _fs(spark, path)
+    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
+
+
+def with_bucket(df: DataFrame, buckets: int = SERIES_BUCKETS) -> DataFrame:
+    """Adds the series bucket partition column."""
+    return df.withColumn("series_bucket", F.pmod(F.hash("series_id"), F.lit(buckets)))
 
 
 def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A stored season-partitioned table, or an empty frame of `schema` if none was written yet."""
+    """A stored table (with its partition columns), or an empty frame if none was written yet."""
     if has_rows(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+        return spark.read.parquet(path)
+    empty = spark.createDataFrame([], schema)
+    return empty if "series_bucket" in schema.fieldNames() else with_bucket(empty)
 
 
-def replace_seasons(spark: SparkSession, path: str, rows: DataFrame) -> None:
-    """Overwrite the season partitions present in `rows`, leaving other seasons untouched.
+def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partitions: Sequence[str] = PARTITIONS) -> None:
+    """Overwrite the partitions present in `rows`, leaving every other partition untouched.
 
     The rows are first written to a staging folder, so the overwrite never reads the
     partitions it replaces.
     """
     staging = f"{path}/_staging/{uuid.uuid4().hex}"
-    rows.write.mode("overwrite").partitionBy("season").parquet(staging)
+    rows.write.mode("overwrite").partitionBy(*partitions).parquet(staging)
     staged = spark.read.schema(rows.schema).parquet(staging)
     (
         staged.select(*rows.columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("season")
+        .partitionBy(*partitions)
         .parquet(path)
     )
     remove_own(spark, staging)
 
 
-def upsert_latest(
-    spark: SparkSession,
-    path: str,
-    batch: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-) -> None:
+def _touched(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
+    keys = batch.select(*PARTITIONS).distinct()
+    return read_stored(spark, path, batch.schema).join(keys, list(PARTITIONS), "left_semi")
+
+
+def upsert_latest(spark: SparkSession, path: str, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
     """Merge `batch` into the stored table so that each key keeps its row with the greatest `order`.
 
-    An equal or smaller `order` changes nothing and a new key is inserted. Only the seasons
-    present in the batch are read and rewritten.
+    An equal or smaller `order` changes nothing and a new key is inserted. Only the
+    partitions the batch touches are read and rewritten.
     """
-    seasons = batch.select("season").distinct()
-    current = read_stored(spark, path, batch.schema).join(seasons, "season", "left_semi")
-    both = current.unionByName(batch)
+    batch = with_bucket(batch)
+    both = _touched(spark, path, batch).select(*batch.columns).unionByName(batch)
     others = [c for c in batch.columns if c not in key and c not in order]
     latest = both.groupBy(*key).agg(F.max(F.struct(*order, *others)).alias("_r")).select(*key, "_r.*")
-    replace_seasons(spark, path, latest.select(*batch.columns))
+    replace_partitions(spark, path, latest.select(*batch.columns))
 
 
 def upsert_replace(spark: SparkSession, path: str, updates: DataFrame, key: Sequence[str]) -> None:
     """Merge `updates` into the stored table: an updated key's row replaces the stored one."""
-    seasons = updates.select("season").distinct()
-    current = read_stored(spark, path, updates.schema).join(seasons, "season", "left_semi")
+    updates = with_bucket(updates)
+    current = _touched(spark, path, updates).select(*updates.columns)
     kept = current.join(updates.select(*key), list(key), "left_anti")
-    replace_seasons(spark, path, kept.unionByName(updates.select(*current.columns)))
+    replace_partitions(spark, path, kept.unionByName(updates))
 
 
 def stream_table(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
@@ -111,7 +121,3 @@ def stream_table(spark: SparkSession, path: str, schema, max_files: int | None =
         return reader.parquet(path)
     folder, name = path.rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(folder)
-
-
-def latest_key_column(order: Sequence[str]) -> Column:
-    return F.struct(*order)

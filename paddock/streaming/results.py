@@ -2,8 +2,8 @@
 
 Exports stream in any order. Each micro-batch keeps the usable, scheduled rows, and is
 merged into the stored raw table where the latest export of every driver-race wins
-(`upsert_latest`); the seasons it touched are then re-cleaned into the cleaned table, and the
-driver standings of those seasons are recomputed. The merge is idempotent, so a micro-batch
+(`upsert_latest`); the partitions it touched (season and series bucket) are then re-cleaned
+into the cleaned table, and the driver standings of those partitions are recomputed. The merge is idempotent, so a micro-batch
 replayed after a restart (from the stream checkpoint) changes nothing, and a correction that
 arrives days later still replaces the earlier export.
 """
@@ -19,7 +19,7 @@ from paddock.functions.columns import nan_to_null
 from paddock.operators.cleaning import clean_results
 from paddock.sources.landing import keep_usable, scheduled_rounds
 from paddock.sources.schemas import RACE_RESULTS
-from paddock.sources.storage import read_stored, replace_seasons, stream_table, upsert_latest
+from paddock.sources.storage import read_stored, replace_partitions, stream_table, upsert_latest, with_bucket
 
 RAW_KEY = ("series_id", "season", "round", "driver_id")
 RAW_ORDER = ("exported_at", "session_key")
@@ -96,13 +96,18 @@ def standings(cleaned: DataFrame) -> DataFrame:
     return per_driver.select("series_id", "season", "driver_id", "points_total", "races", pos.cast("int").alias("standings_pos"))
 
 
-def refresh_seasons(spark: SparkSession, tables: ResultTables, seasons: DataFrame) -> None:
-    """Re-clean the touched seasons of the raw table and recompute their standings."""
-    raw = stored_raw(spark, tables.raw).join(seasons, "season", "left_semi")
-    cleaned = clean_results(as_raw_results(raw))
-    replace_seasons(spark, tables.cleaned, cleaned)
-    stored_clean = spark.read.parquet(tables.cleaned).join(seasons, "season", "left_semi")
-    replace_seasons(spark, tables.standings, standings(stored_clean))
+def refresh_partitions(spark: SparkSession, tables: ResultTables, touched: DataFrame) -> None:
+    """Re-clean the touched (season, series bucket) partitions and recompute their standings.
+
+    A standings partition holds whole series, so recomputing it from the same partition of
+    the cleaned table is exact.
+    """
+    keys = ["season", "series_bucket"]
+    raw = stored_raw(spark, tables.raw).join(touched, keys, "left_semi")
+    cleaned = with_bucket(clean_results(as_raw_results(raw)))
+    replace_partitions(spark, tables.cleaned, cleaned)
+    stored_clean = spark.read.parquet(tables.cleaned).join(touched, keys, "left_semi")
+    replace_partitions(spark, tables.standings, with_bucket(standings(stored_clean)))
 
 
 def run_results_stream(
@@ -119,7 +124,7 @@ def run_results_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         merge_exports(spark, tables.raw, batch, event_schedule, session_loads)
-        refresh_seasons(spark, tables, batch.select("season").distinct())
+        refresh_partitions(spark, tables, with_bucket(batch).select("season", "series_bucket").distinct())
         batch.unpersist()
 
     query = (

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from paddock.operators.cleaning import clean_results
 from paddock.sources import incremental, landing
-from paddock.sources.schemas import RACE_RESULTS
 from paddock.sources.tables import Tables
 from paddock.streaming import results as results_stream
 from paddock.streaming import weather as weather_stream
