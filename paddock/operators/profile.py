@@ -28,8 +28,9 @@ def finish_density(features: DataFrame, points: int = 200, bins: int = 20) -> Da
     n, sd = stats["n"], stats["sd"]
     lo = float(stats["lo"]) if stats["lo"] is not None else 0.0
     hi = float(stats["hi"]) if stats["hi"] is not None else 0.0
+    x_j = F.lit(lo) + F.col("id") * F.lit(hi - lo) / F.lit(float(points - 1))
     grid = spark.range(0, points, numPartitions=1).select(
-        F.col("id").cast("int").alias("j"), (F.lit(lo) + F.col("id") * F.lit(hi - lo) / F.lit(float(points - 1))).alias("x")
+        F.col("id").cast("int").alias("j"), (x_j if n else F.lit(None).cast("double")).alias("x")
     )
     if n < 2 or sd is None or not sd > 0:
         return grid.select("j", "x", F.lit(None).cast("double").alias("density"), F.lit(None).cast("double").alias("scaled_count"))

@@ -202,3 +202,14 @@ def test_density_undefined_for_single_value(spark, n):
     df = spark.createDataFrame([(3,)], "finish_position int")
     out = profile.finish_density(df).collect()
     assert len(out) == 200 and all(r["density"] is None for r in out)
+
+
+def test_reports_on_empty_input(spark):
+    empty = spark.createDataFrame([], "finish_position int, grid_position int, dnf int")
+    assert evaluation.finish_histogram(empty).count() == 0
+    dens = profile.finish_density(empty).collect()
+    assert len(dens) == 200 and all(r["x"] is None and r["density"] is None for r in dens)
+    trend = profile.grid_finish_trend(empty).collect()
+    assert len(trend) == 100 and all(r["slope"] is None and r["y"] is None for r in trend)
+    summary = cleaning.dnf_summary(empty).first()
+    assert summary["rows"] == 0 and summary["dnf_pct"] is None
