@@ -21,103 +21,127 @@ from paddock.streaming import weather as weather_stream
 
 
 def collect_results(spark: SparkSession, root: str) -> DataFrame:
+    """Raw results table: latest export of each driver-race from usable sessions, with schedule names."""
     return RaceData(spark, root).raw_results
 
 
 def collect_qualifying(spark: SparkSession, root: str) -> DataFrame:
+    """Best qualifying lap per race and driver and its gap to pole in seconds."""
     return RaceData(spark, root).qualifying
 
 
 def collect_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Per race: any rain recorded, and the mean air temperature of the race session."""
     return RaceData(spark, root).weather
 
 
 def clean_results(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned results: renamed columns, non-finish flag, filled positions, no non-starters."""
     return RaceData(spark, root).cleaned
 
 
 def rejected_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions that never loaded, with how many rows each landing table holds for them."""
     t = RaceData(spark, root).tables
     return landing.rejected_sessions(t.session_loads, t.race_results, t.session_laps, t.weather_samples)
 
 
 def validate_results(spark: SparkSession, root: str) -> DataFrame:
+    """race_results rows kept out of the results table, each with the first reason."""
     t = RaceData(spark, root).tables
     return landing.validate_results(t.race_results, t.event_schedule, t.session_loads)
 
 
 def dnf_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, non-finishes, their percentage and the finisher rows that remain."""
     return cleaning.dnf_summary(RaceData(spark, root).cleaned)
 
 
 def driver_form_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Lagged five-race means of finish, non-finish, gain and finish against the field."""
     return features.driver_form_windows(RaceData(spark, root).cleaned)
 
 
 def team_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Established team form (three preceding team rows in driver-major order)."""
     return features.team_performance(RaceData(spark, root).cleaned)
 
 
 def strict_team_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Leak-free team form over the team's three previous races."""
     return features.strict_team_performance(RaceData(spark, root).cleaned)
 
 
 def driver_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Season points before each race and the standings position they give."""
     return features.driver_standings(RaceData(spark, root).cleaned)
 
 
 def constructor_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Established constructor points before each row and their rank in the race."""
     return features.constructor_standings(RaceData(spark, root).cleaned)
 
 
 def strict_constructor_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Leak-free constructor points from earlier races and the rank among teams."""
     return features.strict_constructor_standings(RaceData(spark, root).cleaned)
 
 
 def weighted_finish_form(spark: SparkSession, root: str) -> DataFrame:
+    """Exponentially weighted mean (span 5) of each driver's earlier finishes."""
     return features.weighted_finish_form(RaceData(spark, root).cleaned)
 
 
 def teammate_delta(spark: SparkSession, root: str) -> DataFrame:
+    """Mean over five races of finish minus the team's mean finish in the race."""
     return features.teammate_delta(RaceData(spark, root).cleaned)
 
 
 def qualifying_gap_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Gap to pole per result, a missing gap filled with the race's exact median."""
     d = RaceData(spark, root)
     return features.qualifying_gap_fill(d.cleaned, d.qualifying)
 
 
 def approx_gap_median_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Gap to pole with missing gaps filled by an approximate race median (sketch)."""
     d = RaceData(spark, root)
     return features.approx_gap_median_fill(d.cleaned, d.qualifying)
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """The point-in-time feature table."""
     return RaceData(spark, root).features
 
 
 def strict_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table with every team feature in its leak-free form."""
     return RaceData(spark, root).strict_features
 
 
 def null_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values per feature-table column and in total."""
     return features.null_audit(RaceData(spark, root).features)
 
 
 def extended_features(spark: SparkSession, root: str) -> DataFrame:
+    """Prior-backed target encodings, normalised gap and in-season form on finishers."""
     return RaceData(spark, root).extended
 
 
 def strict_extended_features(spark: SparkSession, root: str) -> DataFrame:
+    """Extended features with a training-season prior and earlier-race team encoding."""
     return RaceData(spark, root).strict_extended
 
 
 def leak_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows on which each leak-prone feature differs between its two forms."""
     d = RaceData(spark, root, reuse={"cleaned", "qualifying", "weather", "features"})
     return features.leak_audit(d.features, d.strict_features, d.extended, d.strict_extended)
 
 
 def race_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Races of the feature table per series, newest season first."""
     return features.race_calendar(RaceData(spark, root).features)
 
 
@@ -127,14 +151,17 @@ def chronological_head(spark: SparkSession, root: str, n: int = 10) -> DataFrame
 
 
 def training_frame(spark: SparkSession, root: str) -> DataFrame:
+    """Finishers with complete base features, tagged with split, stage and weight."""
     return RaceData(spark, root).training.select(*splits.TRAINING_COLUMNS)
 
 
 def contiguous_folds(spark: SparkSession, root: str) -> DataFrame:
+    """Five contiguous, chronological cross-validation folds of the training rows."""
     return splits.contiguous_folds(RaceData(spark, root, reuse={"training"}).training)
 
 
 def baseline_mae(spark: SparkSession, root: str) -> DataFrame:
+    """Holdout MAE of grid position and of weighted form used as predictions."""
     return evaluation.baseline_mae(RaceData(spark, root).training)
 
 
@@ -143,31 +170,38 @@ def _ranked_fixed(d: RaceData) -> DataFrame:
 
 
 def rank_within_race(spark: SparkSession, root: str) -> DataFrame:
+    """Fixed-scorer scores of holdout rows and the positions they give within each race."""
     ranked = _ranked_fixed(RaceData(spark, root))
     return ranked.select("series_id", "season", "round", "driver_id", "score", "predicted_position")
 
 
 def prediction_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Actual finish, ranked prediction and errors per holdout row."""
     return evaluation.prediction_errors(_ranked_fixed(RaceData(spark, root)))
 
 
 def error_stats(spark: SparkSession, root: str) -> DataFrame:
+    """MAE of raw scores and mean and population std of ranked errors."""
     return evaluation.error_stats(_ranked_fixed(RaceData(spark, root)))
 
 
 def race_mae(spark: SparkSession, root: str) -> DataFrame:
+    """MAE of ranked predictions per race."""
     return evaluation.race_mae(_ranked_fixed(RaceData(spark, root)))
 
 
 def best_worst_races(spark: SparkSession, root: str) -> DataFrame:
+    """The five best and five worst predicted races."""
     return evaluation.best_worst_races(evaluation.race_mae(_ranked_fixed(RaceData(spark, root))))
 
 
 def error_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Ranked prediction errors in thirty equal-width bins."""
     return evaluation.error_histogram(_ranked_fixed(RaceData(spark, root, reuse={"training"})))
 
 
 def race_predictability(spark: SparkSession, root: str) -> DataFrame:
+    """Which 2025 races pre-race form predicts best: race errors of the fixed scorer, ranked."""
     d = RaceData(spark, root)
     return evaluation.race_predictability(d.cleaned, features.weighted_finish_form(d.cleaned))
 
@@ -189,62 +223,77 @@ def race_slice(spark: SparkSession, root: str, race: tuple[int, int, int] | None
 
 
 def finish_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Finish positions in twenty equal-width bins with the mean finish."""
     return evaluation.finish_histogram(RaceData(spark, root).features)
 
 
 def finish_density(spark: SparkSession, root: str) -> DataFrame:
+    """Gaussian kernel density of finish positions on a 200-point grid."""
     return profile.finish_density(RaceData(spark, root).features)
 
 
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Pairwise-complete correlations of the base features and the label."""
     return profile.correlation_matrix(RaceData(spark, root).features)
 
 
 def target_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Each base feature's correlation with finish position, ascending."""
     return profile.target_correlation(RaceData(spark, root).features)
 
 
 def grid_finish_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares line of finish on grid, sampled at 100 grid values."""
     return profile.grid_finish_trend(RaceData(spark, root).features)
 
 
 def linear_model(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted least-squares coefficients and holdout MAE."""
     return models.linear_model(RaceData(spark, root).training)
 
 
 def random_forest(spark: SparkSession, root: str) -> DataFrame:
+    """Random forest (100 trees, depth 6) train and holdout MAE."""
     return models.single_model(RaceData(spark, root).training, "random_forest")
 
 
 def boost_fast(spark: SparkSession, root: str) -> DataFrame:
+    """Fast booster (50 rounds, depth 2) train and holdout MAE."""
     return models.single_model(RaceData(spark, root).training, "boost_fast")
 
 
 def boost_slow(spark: SparkSession, root: str) -> DataFrame:
+    """Slow booster (500 rounds, depth 3, rate 0.01) train and holdout MAE."""
     return models.single_model(RaceData(spark, root).training, "boost_slow")
 
 
 def boost_deep(spark: SparkSession, root: str) -> DataFrame:
+    """Deep booster (200 rounds, depth 4) train and holdout MAE."""
     return models.single_model(RaceData(spark, root).training, "boost_deep")
 
 
 def ridge_meta(spark: SparkSession, root: str) -> DataFrame:
+    """Ridge coefficients on grid and form as fixed base predictions (validation season)."""
     return models.ridge_meta(RaceData(spark, root).training)
 
 
 def model_suite(spark: SparkSession, root: str) -> DataFrame:
+    """Holdout MAE of the five base learners and the grid baseline."""
     return models.model_suite(RaceData(spark, root).training)
 
 
 def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Models ranked by holdout MAE with the change against the grid baseline."""
     return models.model_leaderboard(models.model_suite(RaceData(spark, root).training))
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Random-forest feature importances, summing to one."""
     return models.feature_importance(RaceData(spark, root).training)
 
 
 def learning_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Training RMSE of the deep booster after each round."""
     return models.learning_curve(RaceData(spark, root).training)
 
 
@@ -258,10 +307,12 @@ def predict_race(spark: SparkSession, root: str, model: str = "linear_model",
 
 
 def stack_holdout(spark: SparkSession, root: str) -> DataFrame:
+    """MAE per base and stack of the eight-feature two-stage stack."""
     return stacking.stack_holdout(RaceData(spark, root).training)
 
 
 def stack_delta_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Positions-gained stack turned into ranked finishes per holdout row."""
     return stacking.stack_delta_rank(RaceData(spark, root).twelve)
 
 
