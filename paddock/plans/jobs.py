@@ -166,6 +166,7 @@ def baseline_mae(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _ranked_fixed(d: RaceData) -> DataFrame:
+    """Holdout rows scored by the fixed grid-and-form scorer and ranked per race."""
     return evaluation.scored_test_rows(d.training)
 
 
@@ -217,6 +218,7 @@ def default_race(features_df: DataFrame) -> tuple[int, int, int]:
 
 
 def race_slice(spark: SparkSession, root: str, race: tuple[int, int, int] | None = None) -> DataFrame:
+    """One race's finishers with complete features and a display label (default: first calendar race)."""
     d = RaceData(spark, root)
     series_id, season, round_ = race or default_race(d.features)
     return evaluation.race_slice(d.features, series_id, season, round_)
@@ -299,6 +301,7 @@ def learning_curve(spark: SparkSession, root: str) -> DataFrame:
 
 def predict_race(spark: SparkSession, root: str, model: str = "linear_model",
                  race: tuple[int, int, int] | None = None) -> DataFrame:
+    """One race's finishers scored by a learner fitted on the training seasons, ranked."""
     d = RaceData(spark, root)
     series_id, season, round_ = race or default_race(d.features)
     pick = (F.col("series_id") == series_id) & (F.col("season") == season) & (F.col("round") == round_)
