@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators import cleaning, evaluation, features, profile, splits
+from paddock.operators import circuits, cleaning, evaluation, features, profile, splits
 from paddock.plans import models, stacking
 from paddock.plans.inputs import RaceData
 from paddock.session import scratch_path
@@ -150,6 +150,12 @@ def chronological_head(spark: SparkSession, root: str, n: int = 10) -> DataFrame
     return features.chronological_head(RaceData(spark, root).features, n)
 
 
+def circuit_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per circuit: races held, result rows, non-finish rate, positions gained and wet-race share."""
+    d = RaceData(spark, root)
+    return circuits.circuit_summary(d.cleaned, d.tables.event_schedule, d.tables.circuits, d.weather)
+
+
 def training_frame(spark: SparkSession, root: str) -> DataFrame:
     """Finishers with complete base features, tagged with split, stage and weight."""
     return RaceData(spark, root).training.select(*splits.TRAINING_COLUMNS)

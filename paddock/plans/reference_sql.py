@@ -78,6 +78,7 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "target_correlation": ("correlation_matrix",),
     "grid_finish_trend": ("feature_table",),
     "chronological_head": ("feature_table",),
+    "circuit_summary": ("clean_results", "collect_weather"),
     "upsert_results": ("collect_results",),
     "resume_collection": ("collect_results",),
     "stream_results_ingest": ("clean_results",),
