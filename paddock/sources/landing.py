@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from paddock import RACE
 from paddock.functions.columns import nan_to_null
 
+# Largest number of identical quarantined rows that one task writes out for one distinct row.
+COPY_CHUNK = 100_000
+
 RESULT_COLUMNS = (
     "series_id",
     "season",
@@ -252,9 +255,12 @@ def validate_results(race_results: DataFrame, event_schedule: DataFrame, session
         )
     )
     expanded = flagged.select(*cols, F.explode(outcomes).alias("_o")).where(F.col("_o.copies") > 0)
-    copies = expanded.select(
-        *cols,
-        F.col("_o.reason").alias("reason"),
-        F.explode(F.array_repeat(F.lit(1), F.col("_o.copies").cast("int"))).alias("_copy"),
-    )
+    # A heavily repeated row is expanded in chunks of at most COPY_CHUNK copies; the chunks are
+    # spread over tasks first, so no task emits all copies of a hot row.
+    chunk = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_o.copies") - 1) / COPY_CHUNK).cast("long")))
+    chunks = expanded.select(*cols, F.col("_o.reason").alias("reason"), F.col("_o.copies").alias("_copies"), chunk.alias("_chunk"))
+    sized = chunks.withColumn(
+        "_n", F.least(F.lit(COPY_CHUNK).cast("long"), F.col("_copies") - F.col("_chunk") * COPY_CHUNK).cast("int")
+    ).repartition(F.xxhash64(*cols, "_chunk"))
+    copies = sized.select(*cols, "reason", F.explode(F.array_repeat(F.lit(1), F.col("_n"))).alias("_copy"))
     return copies.select(*cols, "reason")

@@ -213,3 +213,20 @@ def test_reports_on_empty_input(spark):
     assert len(trend) == 100 and all(r["slope"] is None and r["y"] is None for r in trend)
     summary = cleaning.dnf_summary(empty).first()
     assert summary["rows"] == 0 and summary["dnf_pct"] is None
+
+
+def test_quarantine_expands_hot_copies_in_chunks(spark, monkeypatch):
+    from paddock.sources import landing as landing_mod
+    from paddock.sources.schemas import EVENT_SCHEDULE, RACE_RESULTS, SESSION_LOADS
+    import datetime as dt
+
+    monkeypatch.setattr(landing_mod, "COPY_CHUNK", 3)
+    ts = dt.datetime(2024, 3, 1, 12, 0)
+    # One result row landed eight times, plus one clean row (made-up rows for the test).
+    row = (1, 1, 2024, 1, 7, 7, "AAA", "A Driver", 3, "Team", 2.0, 1.0, 25.0, "Finished", None, None, None, ts)
+    other = (1, 1, 2024, 1, 8, 8, "BBB", "B Driver", 3, "Team", 1.0, 2.0, 18.0, "Finished", None, None, None, ts)
+    results = spark.createDataFrame([row] * 8 + [other], RACE_RESULTS)
+    schedule = spark.createDataFrame([(1, 1, "S", 2024, 1, "Race", "Place", 1, "conventional", ts, ts)], EVENT_SCHEDULE)
+    loads = spark.createDataFrame([(1, 1, 1, 2024, 1, "R", 1, ts, ts, "ok", None)], SESSION_LOADS)
+    out = landing_mod.validate_results(results, schedule, loads).collect()
+    assert len(out) == 7 and {r["reason"] for r in out} == {"repeat"} and {r["driver_id"] for r in out} == {7}
