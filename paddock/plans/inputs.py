@@ -17,14 +17,29 @@ class RaceData:
 
     Frames named in `reuse` are checkpointed to the shared checkpoint folder the first time
     they are used, so a job that reads them from several branches computes them once and a
-    lost executor does not recompute their lineage.
+    lost executor does not recompute their lineage. With `stored`, the cleaned results and
+    the feature tables are read from a folder written by `paddock.plans.runs` instead of
+    being rebuilt from the landing tables, which is how reports should run at scale.
     """
 
-    def __init__(self, spark: SparkSession, root: str, reuse: frozenset[str] | set[str] = frozenset()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        reuse: frozenset[str] | set[str] = frozenset(),
+        stored: str | None = None,
+    ):
         self.spark = spark
         self.root = root
         self.reuse = frozenset(reuse)
         self.tables = Tables(spark, root)
+        self.stored = stored
+
+    def _stored(self, name: str, columns: tuple[str, ...]) -> DataFrame | None:
+        """A table written by `paddock.plans.runs` under `stored`, if one was given."""
+        if self.stored is None:
+            return None
+        return self.spark.read.parquet(f"{self.stored}/{name}").select(*columns)
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         if name not in self.reuse:
@@ -47,14 +62,23 @@ class RaceData:
 
     @cached_property
     def cleaned(self) -> DataFrame:
+        stored = self._stored("cleaned_results", cleaning.CLEAN_COLUMNS)
+        if stored is not None:
+            return stored
         return self._keep(cleaning.clean_results(self.raw_results), "cleaned")
 
     @cached_property
     def features(self) -> DataFrame:
+        stored = self._stored("features", features.FEATURE_COLUMNS)
+        if stored is not None:
+            return stored
         return self._keep(features.feature_table(self.cleaned, self.qualifying, self.weather), "features")
 
     @cached_property
     def strict_features(self) -> DataFrame:
+        stored = self._stored("strict_features", features.FEATURE_COLUMNS)
+        if stored is not None:
+            return stored
         return self._keep(features.strict_feature_table(self.cleaned, self.qualifying, self.weather), "strict_features")
 
     @cached_property

@@ -66,3 +66,19 @@ def test_approximate_median_fill_is_within_rank_tolerance(spark, data_dir):
                 hi_rank = sum(g <= r["gap_to_pole"] for g in gaps)
                 median_rank = (n - 1) / 2
                 assert lo_rank - tol <= median_rank + 0.5 and hi_rank + tol >= median_rank + 0.5, race
+
+
+def test_reports_read_a_stored_feature_table(spark, data_dir, tmp_path):
+    from paddock.operators import evaluation
+    from paddock.plans import runs
+
+    root = os.path.join(data_dir, "sf0.001")
+    out = str(tmp_path / "tables")
+    runs.clean(spark, root, out)
+    runs.build_features(spark, root, out)
+    fresh = RaceData(spark, root)
+    stored = RaceData(spark, root, stored=out)
+    a = evaluation.race_mae(evaluation.scored_test_rows(fresh.training))
+    b = evaluation.race_mae(evaluation.scored_test_rows(stored.training))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert stored.features.count() == fresh.features.count()
