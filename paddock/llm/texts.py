@@ -36,7 +36,12 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str, limit: int = CHUNK_BYTE
 
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column (null: empty) and the offsets of its texts, one more than texts."""
-    texts = pc.fill_null(column.cast(pa.large_string()), "")
+    return flat_bytes(pc.fill_null(column.cast(pa.large_string()), ""))
+
+
+def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The same for a column without nulls, text or binary."""
+    texts = column if pa.types.is_large_string(column.type) else column.cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
     whole = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
@@ -111,3 +116,13 @@ def lowest(values: np.ndarray, width: int) -> np.ndarray:
         span *= 2
     rest = width - span
     return np.minimum(out[: len(out) - rest], out[rest:]) if rest else out
+
+
+def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` bytes from each position; those that run past the end mean nothing."""
+    at, out = eights(np.concatenate([data, np.zeros(width, np.uint8)])), np.zeros(len(data), np.uint64)
+    for done in range(0, width, 8):
+        part = at[done : done + len(data)]
+        out = (out ^ (part & _KEEP[width - done] if width - done < 8 else part)) * _MULTIPLIERS[done // 8 % 2]
+        out ^= out >> np.uint64(31)
+    return out
