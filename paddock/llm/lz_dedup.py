@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paddock.llm import texts
 from paddock.llm.frames import tasks, whole_groups
@@ -91,6 +92,36 @@ def _marked(docs: DataFrame, width: int) -> DataFrame:
     return with_spans(docs, repeated_spans(docs, windows, lambda pieces: factor_spans(pieces, width)))
 
 
+def cut_repeats(docs: DataFrame, width: int = 13) -> DataFrame:
+    """The documents without the words that ``remove_repeats`` removes; all columns stay as they were.
+
+    What stays on either side of a cut is joined by one space, and nothing else of the text
+    changes. Documents of which no word is left go; a column ``n_chars`` is set anew.
+    """
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    packed = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("others"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in texts.chunks(batches, "text"):
+            data, offsets = texts.flat(batch.column("text"))
+            found = texts.words(data, offsets)
+            gone, plain, out = covered(batch, found.bounds), data.tobytes(), batch.column("text").to_pylist()
+            for i, (a, b) in enumerate(zip(found.bounds[:-1].tolist(), found.bounds[1:].tolist(), strict=True)):
+                if gone[a:b].any():
+                    left = np.flatnonzero(~gone[a:b]) + a
+                    runs = np.split(left, np.flatnonzero(np.diff(left) > 1) + 1) if len(left) else []
+                    out[i] = b" ".join([plain[found.start[r[0]] : found.end[r[-1]]] for r in runs]).decode()
+            keep = pa.array([not gone[a:b].all() or a == b for a, b in zip(found.bounds[:-1], found.bounds[1:], strict=True)])
+            columns = [batch.column("doc_id"), pa.array(out, pa.string()), batch.column("others")]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "others"]).filter(keep)
+
+    cut = _marked(packed, width).mapInArrow(run, packed.schema)
+    cut = cut.select(*(c if c in ("doc_id", "text") else F.col(f"others.`{c}`") for c in docs.columns))
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut
+
+
 def remove_repeats(docs: DataFrame, width: int = 13) -> DataFrame:
     """``doc_id, n_words, n_removed, kept`` for every document.
 
