@@ -10,19 +10,16 @@ repeat; it is reported with all of its occurrences.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from paddock.llm import texts
 from paddock.llm.frames import tasks, whole_groups
 from paddock.llm.repeats import Windows, covered, repeated_spans, with_spans
 
-_REPEATS = "length int, docs array<long>, starts array<int>"
-
-
 def shared_prefixes(data: np.ndarray, at: np.ndarray, stop: np.ndarray) -> np.ndarray:
     """Length of the prefix that each suffix ``data[at:stop]`` shares with the one before it; 0 for the first."""
     out = np.zeros(len(at), np.int64)
@@ -60,47 +57,43 @@ def prefix_intervals(shared: np.ndarray, before: np.ndarray, least: int) -> Iter
                 stack.append([lengths[i], first, left])
 
 
-def _search(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(batches, "list", 20_000):
-        data, offsets = texts.flat_bytes(batch.column("piece"))
+@dataclass
+class SuffixArray:
+    """The suffixes of some pieces that can begin a maximal repeat, in order, and the repeats among them.
+
+    ``row`` and ``offset`` say where in which piece a suffix begins; ``repeats`` has the length and
+    the first and last suffix of each repeat.
+    """
+
+    row: np.ndarray
+    offset: np.ndarray
+    repeats: list[tuple[int, int, int]]
+
+    @classmethod
+    def of(cls, column: pa.Array, lists: np.ndarray, width: int) -> SuffixArray:
+        """Search pieces of at least ``width`` bytes for repeats within each list."""
+        data, offsets = texts.flat_bytes(column)
         sizes = np.diff(offsets) - width + 1
         owner = np.repeat(np.arange(len(sizes)), sizes)
         at = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + offsets[owner]
         # Suffixes meet in an interval only if their first bytes are equal, so they are put
         # together by a hash of these, and sorted only where a maximal repeat can begin.
-        lists = batch.column("list").to_numpy().view(np.uint64)
-        key = texts.window_hashes(data, width)[at] + texts.mix(lists)[owner]
+        key = texts.window_hashes(data, width)[at] + texts.mix(lists.view(np.uint64))[owner]
         order = np.argsort(key)
         key, at, owner = key[order], at[order], owner[order]
         before = np.where(at > offsets[owner], data[at - 1].astype(np.int64), -1)
-        edge = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
+        edge = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
         count = np.diff(np.append(edge, len(key)))
-        if not len(edge):
-            continue
         low, high = np.minimum.reduceat(before, edge), np.maximum.reduceat(before, edge)
         pick = np.repeat((count > 1) & ((low != high) | (low == -1)), count)
         at, owner, before, group = at[pick], owner[pick], before[pick], key[pick]
-        stop = offsets[owner + 1]
-        plain = data.tobytes()
-        suffixes = [plain[a:b] for a, b in zip(at.tolist(), stop.tolist(), strict=True)]
-        groups = group.tolist()
+        plain, groups = data.tobytes(), group.tolist()
+        suffixes = [plain[a:b] for a, b in zip(at.tolist(), offsets[owner + 1].tolist(), strict=True)]
         order = np.array(sorted(range(len(at)), key=lambda i: (groups[i], suffixes[i])), np.int64)
-        at, owner, before, stop, group = at[order], owner[order], before[order], stop[order], group[order]
-        shared = shared_prefixes(data, at, stop)
+        at, owner, before, group = at[order], owner[order], before[order], group[order]
+        shared = shared_prefixes(data, at, offsets[owner + 1])
         shared[1:][group[1:] != group[:-1]] = 0
-        docs = batch.column("doc_id").to_numpy()[owner]
-        starts = batch.column("start").to_numpy()[owner] + (at - offsets[owner])
-        found = list(prefix_intervals(shared, before, width))
-        for k in range(0, len(found), 10_000):
-            part = found[k : k + 10_000]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([length for length, _, _ in part], pa.int32()),
-                    pa.array([docs[a : b + 1] for _, a, b in part], pa.list_(pa.int64())),
-                    pa.array([starts[a : b + 1].astype(np.int32) for _, a, b in part], pa.list_(pa.int32())),
-                ],
-                ["length", "docs", "starts"],
-            )
+        return cls(owner, at - offsets[owner], list(prefix_intervals(shared, before, width)))
 
 
 def maximal_repeats(pieces: DataFrame, width: int) -> DataFrame:
@@ -109,19 +102,64 @@ def maximal_repeats(pieces: DataFrame, width: int) -> DataFrame:
     ``pieces`` has ``list, doc_id, start, piece``; every repeat comes with all its occurrences. A
     repeat is maximal within its pieces: a longer one shows up once for each of its anchors.
     """
-    return (
-        pieces.repartition(tasks(pieces.sparkSession), "list")
-        .sortWithinPartitions("list")
-        .mapInArrow(lambda batches: _search(batches, width), _REPEATS)
-    )
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs, starts, found in _arrays(batches, width):
+            for length, first, last in found.repeats:
+                place = slice(first, last + 1)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([length], pa.int32()),
+                        pa.array([docs[place]], pa.list_(pa.int64())),
+                        pa.array([starts[place]], pa.list_(pa.int32())),
+                    ],
+                    ["length", "docs", "starts"],
+                )
+
+    return _by_list(pieces).mapInArrow(run, "length int, docs array<long>, starts array<int>")
+
+
+def _by_list(pieces: DataFrame) -> DataFrame:
+    return pieces.repartition(tasks(pieces.sparkSession), "list").sortWithinPartitions("list")
+
+
+def _arrays(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, SuffixArray]]:
+    """Suffix arrays of a partition's lists, with the document and start of each suffix."""
+    for batch in whole_groups(batches, "list", 20_000):
+        found = SuffixArray.of(batch.column("piece"), batch.column("list").to_numpy(), width)
+        starts = batch.column("start").to_numpy()[found.row] + found.offset
+        yield batch.column("doc_id").to_numpy()[found.row], starts.astype(np.int32), found
+
+
+def later_occurrences(pieces: DataFrame, width: int) -> DataFrame:
+    """``doc_id, start, end``: what all occurrences of maximal repeats but the first ones cover, per piece."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs, starts, found in _arrays(batches, width):
+            order = np.lexsort((starts, docs))
+            new = np.append(True, (np.diff(docs[order]) != 0) | (np.diff(starts[order]) != 0))[: len(order)]
+            rank, reach = np.empty(len(order), np.int64), np.zeros(len(order), np.int64)
+            rank[order] = np.cumsum(new)
+            for length, first, last in found.repeats:
+                own = rank[first : last + 1]
+                part = reach[first : last + 1]
+                np.maximum(part, np.where(own > own.min(), length, 0), out=part)
+            # Ranges of a piece that touch become one.
+            pick = np.flatnonzero(reach)
+            pick = pick[np.lexsort((found.offset[pick], found.row[pick]))]
+            if not len(pick):
+                continue
+            row, begin = found.row[pick], found.offset[pick]
+            far = np.maximum.accumulate(begin + reach[pick] + (row << 32)) - (row << 32)
+            first = np.append(True, (row[1:] != row[:-1]) | (begin[1:] > far[:-1]))
+            last = np.append(first[1:], True)
+            ends = starts[pick][first] + (far[last] - begin[first])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(docs[pick][first]), pa.array(starts[pick][first]), pa.array(ends.astype(np.int32))],
+                ["doc_id", "start", "end"],
+            )
 
-def _spans(pieces: DataFrame, width: int) -> DataFrame:
-    """All occurrences of the repeats but the first one each."""
-    places = F.array_sort(F.arrays_zip(F.col("docs").alias("doc_id"), F.col("starts").alias("start")))
-    found = maximal_repeats(pieces, width).select("length", places.alias("places"))
-    later = found.select("length", F.explode(F.slice("places", 2, F.size("places"))).alias("x"))
-    return later.select("x.doc_id", "x.start", (F.col("x.start") + F.col("length")).alias("end"))
+    return _by_list(pieces).mapInArrow(run, "doc_id long, start int, end int")
 
 
 def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
@@ -133,7 +171,7 @@ def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
     repeated rows of it give the same result; further columns are ignored.
     """
     windows = Windows(width, 24, words=False, within=True)
-    spans = repeated_spans(docs, windows, lambda pieces: _spans(pieces, width))
+    spans = repeated_spans(docs, windows, lambda pieces: later_occurrences(pieces, width))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.chunks(batches, "text"):
