@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.session import ensure_checkpoint_dir
+
 from paddock.functions.columns import col
 
 
@@ -84,11 +86,13 @@ def group_rank_desc(value: str | Column, partition: Sequence[str]) -> Column:
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Number all rows 1..n in a total `order` without gathering them into one partition.
 
-    The rows are range-partitioned and sorted on the order, numbered within each partition,
-    and shifted by the row counts of the earlier partitions (a table with one row per
-    partition). Both branches read the same range exchange, which Spark plans once.
+    The rows are range-partitioned on the order, numbered within each partition, and shifted by
+    the row counts of the earlier partitions (a table with one row per partition). The
+    partition numbers are stored with the rows, because a second evaluation of the range
+    exchange could draw other boundaries.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(

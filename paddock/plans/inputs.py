@@ -95,4 +95,4 @@ class RaceData:
 
     @cached_property
     def twelve(self) -> DataFrame:
-        return splits.twelve_feature_frame(self.training, self.extended)
+        return self._keep(splits.twelve_feature_frame(self.training, self.extended), "twelve")

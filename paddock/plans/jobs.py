@@ -214,7 +214,7 @@ def race_predictability(spark: SparkSession, root: str) -> DataFrame:
 
 
 def default_race(features_df: DataFrame) -> tuple[int, int, int]:
-    """The race a report shows when none is chosen: the latest race of the lowest series."""
+    """The race a report shows when none is chosen: the first round of the newest season of the lowest series."""
     row = features.race_calendar(features_df).orderBy("series_id", "ord").select(
         "series_id", "season", "round"
     ).first()
@@ -257,58 +257,58 @@ def grid_finish_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def linear_model(spark: SparkSession, root: str) -> DataFrame:
     """Weighted least-squares coefficients and holdout MAE."""
-    return models.linear_model(RaceData(spark, root).training)
+    return models.linear_model(RaceData(spark, root, reuse={"training"}).training)
 
 
 def random_forest(spark: SparkSession, root: str) -> DataFrame:
     """Random forest (100 trees, depth 6) train and holdout MAE."""
-    return models.single_model(RaceData(spark, root).training, "random_forest")
+    return models.single_model(RaceData(spark, root, reuse={"training"}).training, "random_forest")
 
 
 def boost_fast(spark: SparkSession, root: str) -> DataFrame:
     """Fast booster (50 rounds, depth 2) train and holdout MAE."""
-    return models.single_model(RaceData(spark, root).training, "boost_fast")
+    return models.single_model(RaceData(spark, root, reuse={"training"}).training, "boost_fast")
 
 
 def boost_slow(spark: SparkSession, root: str) -> DataFrame:
     """Slow booster (500 rounds, depth 3, rate 0.01) train and holdout MAE."""
-    return models.single_model(RaceData(spark, root).training, "boost_slow")
+    return models.single_model(RaceData(spark, root, reuse={"training"}).training, "boost_slow")
 
 
 def boost_deep(spark: SparkSession, root: str) -> DataFrame:
     """Deep booster (200 rounds, depth 4) train and holdout MAE."""
-    return models.single_model(RaceData(spark, root).training, "boost_deep")
+    return models.single_model(RaceData(spark, root, reuse={"training"}).training, "boost_deep")
 
 
 def ridge_meta(spark: SparkSession, root: str) -> DataFrame:
     """Ridge coefficients on grid and form as fixed base predictions (validation season)."""
-    return models.ridge_meta(RaceData(spark, root).training)
+    return models.ridge_meta(RaceData(spark, root, reuse={"training"}).training)
 
 
 def model_suite(spark: SparkSession, root: str) -> DataFrame:
     """Holdout MAE of the five base learners and the grid baseline."""
-    return models.model_suite(RaceData(spark, root).training)
+    return models.model_suite(RaceData(spark, root, reuse={"training"}).training)
 
 
 def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """Models ranked by holdout MAE with the change against the grid baseline."""
-    return models.model_leaderboard(models.model_suite(RaceData(spark, root).training))
+    return models.model_leaderboard(models.model_suite(RaceData(spark, root, reuse={"training"}).training))
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Random-forest feature importances, summing to one."""
-    return models.feature_importance(RaceData(spark, root).training)
+    return models.feature_importance(RaceData(spark, root, reuse={"training"}).training)
 
 
 def learning_curve(spark: SparkSession, root: str) -> DataFrame:
     """Training RMSE of the deep booster after each round."""
-    return models.learning_curve(RaceData(spark, root).training)
+    return models.learning_curve(RaceData(spark, root, reuse={"training"}).training)
 
 
 def predict_race(spark: SparkSession, root: str, model: str = "linear_model",
                  race: tuple[int, int, int] | None = None) -> DataFrame:
     """One race's finishers scored by a learner fitted on the training seasons, ranked."""
-    d = RaceData(spark, root)
+    d = RaceData(spark, root, reuse={"features", "training"})
     series_id, season, round_ = race or default_race(d.features)
     pick = (F.col("series_id") == series_id) & (F.col("season") == season) & (F.col("round") == round_)
     race_rows = d.training.where(pick)
@@ -317,12 +317,12 @@ def predict_race(spark: SparkSession, root: str, model: str = "linear_model",
 
 def stack_holdout(spark: SparkSession, root: str) -> DataFrame:
     """MAE per base and stack of the eight-feature two-stage stack."""
-    return stacking.stack_holdout(RaceData(spark, root).training)
+    return stacking.stack_holdout(RaceData(spark, root, reuse={"training"}).training)
 
 
 def stack_delta_rank(spark: SparkSession, root: str) -> DataFrame:
     """Positions-gained stack turned into ranked finishes per holdout row."""
-    return stacking.stack_delta_rank(RaceData(spark, root).twelve)
+    return stacking.stack_delta_rank(RaceData(spark, root, reuse={"features", "twelve"}).twelve)
 
 
 def upsert_results(spark: SparkSession, root: str) -> DataFrame:
@@ -332,12 +332,12 @@ def upsert_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resume_collection(spark: SparkSession, root: str, runs_of: int = 1) -> DataFrame:
-    """Land results, qualifying and weather race by race, stopping after every batch and
+    """Land results, qualifying and weather session by session, stopping after every batch and
     restarting until nothing is pending; returns the landed results."""
     d = RaceData(spark, root)
     state = scratch_path(spark, "resume_collection")
-    n_races = d.tables.session_loads.where(F.col("outcome") == "ok").select("series_id", "season", "round").distinct().count()
-    job = incremental.ResumableCollection(spark, d.tables, state, races_per_batch=max(1, -(-n_races // 4)))
+    sessions = d.tables.session_loads.where(F.col("outcome") == "ok").select("session_key").distinct().count()
+    job = incremental.ResumableCollection(spark, d.tables, state, sessions_per_batch=max(1, -(-sessions // 4)))
     while job.run(max_batches=runs_of):
         pass
     return job.read("results")

@@ -91,11 +91,14 @@ def persisted(df: DataFrame) -> DataFrame:
     """Persist a fitting frame with a partition count that follows its size.
 
     Tree learners run a job per tree level; too many tiny partitions only add scheduling
-    cost, while large frames keep one partition per ROWS_PER_PARTITION rows.
+    cost, while large frames keep one partition per ROWS_PER_PARTITION rows. Rows are placed and
+    ordered by their key, because the samples that a seeded learner draws depend on both.
     """
     n = df.count()
     parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
-    out = df.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    key = [F.col(c) for c in ROW_KEY if c in df.columns]
+    placed = df.repartition(parts, *key).sortWithinPartitions(*key) if key else df.repartition(parts)
+    out = placed.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
 

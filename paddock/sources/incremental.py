@@ -2,10 +2,10 @@
 
 `upsert_results` merges batches of exports into the stored raw results table (latest export
 per driver-race wins; see `paddock.sources.storage`). `ResumableCollection` lands results,
-qualifying gaps and weather race by race: each batch of races is written to its own folder,
-and only then is the batch recorded in a progress log, so a stop at any point leaves no
-partial rows visible (readers only see logged batches) and a restart skips logged races and
-rewrites an unlogged batch in place instead of doubling it.
+qualifying gaps and weather session by session: each batch of sessions is written to its own
+folder, and only then is the batch recorded in a progress log, as one file that is there whole or
+not at all. A stop at any point leaves no partial rows visible (readers only see logged batches),
+and a restart skips logged sessions and rewrites an unlogged batch in place instead of doubling it.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock import RACE
 from paddock.operators.windows import global_row_number
 from paddock.sources import landing
 from paddock.sources.storage import has_rows
@@ -50,15 +49,15 @@ def upsert_results(spark: SparkSession, tables: Tables, path: str, batches: int
 
 
 class ResumableCollection:
-    """Race-by-race landing of results, qualifying gaps and weather under one state folder."""
+    """Session-by-session landing of results, qualifying gaps and weather under one state folder."""
 
     OUTPUTS = ("results", "qualifying", "weather")
 
-    def __init__(self, spark: SparkSession, tables: Tables, state: str, races_per_batch: int = 5000):
+    def __init__(self, spark: SparkSession, tables: Tables, state: str, sessions_per_batch: int = 20000):
         self.spark = spark
         self.tables = tables
         self.state = state
-        self.races_per_batch = races_per_batch
+        self.sessions_per_batch = sessions_per_batch
 
     @property
     def progress_path(self) -> str:
@@ -67,43 +66,42 @@ class ResumableCollection:
     def progress(self) -> DataFrame:
         if has_rows(self.spark, self.progress_path):
             return self.spark.read.parquet(self.progress_path)
-        return self.spark.createDataFrame([], "series_id long, season int, round int, batch_id string")
+        return self.spark.createDataFrame([], "session_key long, batch_id string")
 
-    def races(self) -> DataFrame:
-        """Races with at least one successfully loaded session: the units of work."""
-        loads = self.tables.session_loads
-        return loads.where(F.col("outcome") == "ok").select(*RACE).distinct()
+    def sessions(self) -> DataFrame:
+        """Successfully loaded sessions: the units of work."""
+        return self.tables.session_loads.where(F.col("outcome") == "ok").select("session_key").distinct()
 
     def pending(self) -> DataFrame:
-        return self.races().join(self.progress().select(*RACE), list(RACE), "left_anti")
+        return self.sessions().join(self.progress().select("session_key"), "session_key", "left_anti")
 
     def run(self, max_batches: int | None = None) -> int:
-        """Land pending races in batches; returns the number of batches written in this run."""
+        """Land pending sessions in batches; returns the number of batches written in this run."""
         logged = self.progress().count()
         todo = self.pending()
         n = todo.count()
         if n == 0:
             return 0
-        batches = math.ceil(n / self.races_per_batch)
-        numbered = global_row_number(todo, [F.col(c) for c in ("season", "round", "series_id")], "_i")
-        numbered = numbered.withColumn("_b", F.floor((F.col("_i") - 1) / self.races_per_batch).cast("int")).persist()
+        batches = math.ceil(n / self.sessions_per_batch)
+        numbered = global_row_number(todo, [F.col("session_key")], "_i")
+        numbered = numbered.withColumn("_b", F.floor((F.col("_i") - 1) / self.sessions_per_batch).cast("int")).persist()
         done = 0
         for b in range(batches):
             if max_batches is not None and done >= max_batches:
                 break
             batch_id = f"{logged:012d}-{b:06d}"
-            races = numbered.where(F.col("_b") == b).select(*RACE)
-            self._write_batch(races, batch_id)
-            races.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(self.progress_path)
+            sessions = numbered.where(F.col("_b") == b).select("session_key")
+            self._write_batch(sessions, batch_id)
+            sessions.withColumn("batch_id", F.lit(batch_id)).coalesce(1).write.mode("append").parquet(self.progress_path)
             done += 1
         numbered.unpersist()
         return done
 
-    def _write_batch(self, races: DataFrame, batch_id: str) -> None:
+    def _write_batch(self, sessions: DataFrame, batch_id: str) -> None:
         t = self.tables
-        rr = t.race_results.join(races, list(RACE), "left_semi")
-        laps = t.session_laps.join(races, list(RACE), "left_semi")
-        samples = t.weather_samples.join(races, list(RACE), "left_semi")
+        rr = t.race_results.join(sessions, "session_key", "left_semi")
+        laps = t.session_laps.join(sessions, "session_key", "left_semi")
+        samples = t.weather_samples.join(sessions, "session_key", "left_semi")
         outputs = {
             "results": landing.collect_results(rr, t.event_schedule, t.session_loads),
             "qualifying": landing.collect_qualifying(laps, t.session_loads),

@@ -6,6 +6,11 @@ whole season. An upsert reads only the partitions a batch touches, merges them w
 batch, stages the merged partitions beside the table (a folder starting with '_' that readers
 ignore) and then overwrites just those partitions (dynamic partition overwrite). Merges are
 idempotent, so replaying a batch after a failure leaves the table unchanged.
+
+A complete staged copy is the commit record: if a stop interrupts the overwrite, the next read
+or merge finishes it from the staged copy, so stored rows are never lost. Every rewritten
+partition also holds one marker row, null but for the partition columns, so that a partition
+whose last row goes is overwritten too; `read_stored` leaves markers out.
 """
 
 from __future__ import annotations
@@ -58,34 +63,74 @@ def with_bucket(df: DataFrame, buckets: int = SERIES_BUCKETS) -> DataFrame:
 
 def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
     """A stored table (with its partition columns), or an empty frame if none was written yet."""
+    finish_interrupted(spark, path)
     if has_rows(spark, path):
-        return spark.read.parquet(path)
+        return spark.read.parquet(path).where(F.col("series_id").isNotNull())
     empty = spark.createDataFrame([], schema)
     return empty if "series_bucket" in schema.fieldNames() else with_bucket(empty)
 
 
-def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partitions: Sequence[str] = PARTITIONS) -> None:
-    """Overwrite the partitions present in `rows`, leaving every other partition untouched.
+def replace_partitions(
+    spark: SparkSession,
+    path: str,
+    rows: DataFrame,
+    partitions: Sequence[str] = PARTITIONS,
+    touched: DataFrame | None = None,
+) -> None:
+    """Overwrite the partitions present in `rows` or `touched`, leaving every other one as it is.
 
-    The rows are first written to a staging folder, so the overwrite never reads the
-    partitions it replaces.
+    A partition that is only in `touched` ends up empty. The rows are first written to a staging
+    folder, so the overwrite never reads the partitions it replaces.
     """
+    finish_interrupted(spark, path)
+    if touched is not None:
+        rows = rows.unionByName(touched.select(*partitions).distinct(), allowMissingColumns=True)
     staging = f"{path}/_staging/{uuid.uuid4().hex}"
-    rows.write.mode("overwrite").partitionBy(*partitions).parquet(staging)
-    staged = spark.read.schema(rows.schema).parquet(staging)
-    (
-        staged.select(*rows.columns)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions)
-        .parquet(path)
-    )
+    # One file per partition, instead of one from every task that holds some of its rows.
+    rows.repartition(*partitions).write.partitionBy(*partitions).parquet(staging)
+    _apply(spark, path, staging, partitions)
     remove_own(spark, staging)
 
 
+def _apply(spark: SparkSession, path: str, staging: str, partitions: Sequence[str]) -> None:
+    if has_rows(spark, staging):
+        (
+            spark.read.parquet(staging)
+            .repartition(*partitions)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partitions)
+            .parquet(path)
+        )
+    fs, done = _fs(spark, f"{staging}/_APPLIED")
+    fs.create(done, True).close()
+
+
+def finish_interrupted(spark: SparkSession, path: str, partitions: Sequence[str] = PARTITIONS) -> None:
+    """Overwrite once more from staged copies that were complete when an earlier run stopped."""
+    fs, staged = _fs(spark, f"{path}/_staging")
+    if not fs.exists(staged):
+        return
+    folders = sorted(fs.listStatus(staged), key=lambda s: s.getModificationTime())
+    for folder in (s.getPath().toString() for s in folders):
+        if exists(spark, f"{folder}/_SUCCESS") and not exists(spark, f"{folder}/_APPLIED"):
+            _apply(spark, path, folder, partitions)
+
+
+def in_partitions(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of the partitions in `keys`, read with partition filters.
+
+    There is one key per season and series bucket at most, so the keys are a small list.
+    """
+    found = [tuple(r) for r in keys.select(*PARTITIONS).distinct().collect()]
+    wanted = F.lit(False)
+    for season in sorted({s for s, _ in found}):
+        wanted = wanted | ((F.col("season") == season) & F.col("series_bucket").isin([b for s, b in found if s == season]))
+    return df.where(wanted)
+
+
 def _touched(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
-    keys = batch.select(*PARTITIONS).distinct()
-    return read_stored(spark, path, batch.schema).join(keys, list(PARTITIONS), "left_semi")
+    return in_partitions(read_stored(spark, path, batch.schema), batch)
 
 
 def upsert_latest(spark: SparkSession, path: str, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:

@@ -19,7 +19,15 @@ from paddock.functions.columns import nan_to_null
 from paddock.operators.cleaning import clean_results
 from paddock.sources.landing import keep_usable, scheduled_rounds
 from paddock.sources.schemas import RACE_RESULTS
-from paddock.sources.storage import read_stored, replace_partitions, stream_table, upsert_latest, with_bucket
+from paddock.sources.storage import (
+    finish_interrupted,
+    in_partitions,
+    read_stored,
+    replace_partitions,
+    stream_table,
+    upsert_latest,
+    with_bucket,
+)
 
 RAW_KEY = ("series_id", "season", "round", "driver_id")
 RAW_ORDER = ("exported_at", "session_key")
@@ -102,12 +110,11 @@ def refresh_partitions(spark: SparkSession, tables: ResultTables, touched: DataF
     A standings partition holds whole series, so recomputing it from the same partition of
     the cleaned table is exact.
     """
-    keys = ["season", "series_bucket"]
-    raw = stored_raw(spark, tables.raw).join(touched, keys, "left_semi")
+    raw = in_partitions(stored_raw(spark, tables.raw), touched)
     cleaned = with_bucket(clean_results(as_raw_results(raw)))
-    replace_partitions(spark, tables.cleaned, cleaned)
-    stored_clean = spark.read.parquet(tables.cleaned).join(touched, keys, "left_semi")
-    replace_partitions(spark, tables.standings, with_bucket(standings(stored_clean)))
+    replace_partitions(spark, tables.cleaned, cleaned, touched=touched)
+    stored_clean = in_partitions(read_stored(spark, tables.cleaned, cleaned.schema), touched)
+    replace_partitions(spark, tables.standings, with_bucket(standings(stored_clean)), touched=touched)
 
 
 def run_results_stream(
@@ -136,15 +143,20 @@ def run_results_stream(
     query.awaitTermination()
 
 
+def _current(spark: SparkSession, path: str) -> DataFrame:
+    finish_interrupted(spark, path)
+    return spark.read.parquet(path).where(F.col("series_id").isNotNull())
+
+
 def read_cleaned(spark: SparkSession, tables: ResultTables) -> DataFrame:
     cols = (
         "series_id", "season", "round", "driver", "driver_id", "driver_number", "driver_name", "team",
         "grid_position", "finish_position", "points", "status", "event_name", "circuit", "dnf",
     )
-    return spark.read.parquet(tables.cleaned).select(*cols)
+    return _current(spark, tables.cleaned).select(*cols)
 
 
 def read_standings(spark: SparkSession, tables: ResultTables) -> DataFrame:
-    return spark.read.parquet(tables.standings).select(
+    return _current(spark, tables.standings).select(
         "series_id", "season", "driver_id", "points_total", "races", "standings_pos"
     )

@@ -64,9 +64,9 @@ def test_weather_stream_counts_repeats_once(spark, data_dir, tmp_path):
 def test_resumable_collection_survives_stops(spark, data_dir, tmp_path):
     root = os.path.join(data_dir, "sf0.001")
     t = Tables(spark, root)
-    job = incremental.ResumableCollection(spark, t, str(tmp_path / "state"), races_per_batch=7)
+    job = incremental.ResumableCollection(spark, t, str(tmp_path / "state"), sessions_per_batch=20)
     # A stop after writing a batch but before recording it: the batch is redone, not doubled.
-    pending = job.pending().orderBy("season", "round", "series_id").limit(7)
+    pending = job.pending().orderBy("session_key").limit(20)
     job._write_batch(pending, "000000000000-000000")
     while job.run(max_batches=1):
         pass
@@ -83,3 +83,45 @@ def test_upsert_is_idempotent(spark, data_dir, tmp_path):
     got = incremental.upsert_results(spark, t, path, batches=3)
     expected = landing.collect_results(t.race_results, t.event_schedule, t.session_loads).drop("q1", "q2", "q3")
     assert _same(got, expected)
+
+
+def test_sessions_that_load_later_still_land(spark, data_dir, tmp_path):
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    state = str(tmp_path / "state")
+    first = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    first.__dict__["session_loads"] = t.session_loads.where("session_type <> 'R'")
+    incremental.ResumableCollection(spark, first, state).run()
+    job = incremental.ResumableCollection(spark, t, state)
+    assert job.read("results").count() == 0
+    job.run()
+    assert _same(job.read("results"), landing.collect_results(t.race_results, t.event_schedule, t.session_loads))
+    assert _same(job.read("qualifying"), landing.collect_qualifying(t.session_laps, t.session_loads))
+
+
+def test_a_correction_can_empty_a_partition(spark, tmp_path):
+    from paddock.sources import storage
+
+    path = str(tmp_path / "table")
+    rows = storage.with_bucket(spark.createDataFrame([(1, 2024, 5.0), (2, 2024, 6.0)], "series_id long, season int, x double"))
+    storage.replace_partitions(spark, path, rows)
+    storage.replace_partitions(spark, path, rows.limit(0), touched=rows.where("series_id = 1"))
+    assert [r.series_id for r in storage.read_stored(spark, path, rows.schema).collect()] == [2]
+
+
+def test_an_interrupted_overwrite_is_finished(spark, tmp_path):
+    from paddock.sources import storage
+
+    path = str(tmp_path / "table")
+    rows = storage.with_bucket(spark.createDataFrame([(1, 2024, 5.0)], "series_id long, season int, x double"))
+    # The staged copy is complete, but nothing was written to the table itself.
+    rows.write.partitionBy(*storage.PARTITIONS).parquet(f"{path}/_staging/stopped")
+    for _ in range(2):
+        assert [r.x for r in storage.read_stored(spark, path, rows.schema).collect()] == [5.0]
+
+
+def test_global_numbers_are_gapless_with_carried_columns(spark):
+    from paddock.operators.windows import global_row_number
+
+    rows = spark.range(400_000).select((F.xxhash64("id") % 100_000).alias("a"), "id", F.hash("id").alias("carried"))
+    found = global_row_number(rows, [F.col("a"), F.col("id")], "n").agg(F.countDistinct("n"), F.min("n"), F.max("n"))
+    assert tuple(found.first()) == (400_000, 1, 400_000)
