@@ -170,8 +170,12 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMode
         .combine_chunks()
         .sort_by("doc_id")
     )
-    found = rows.column("found").to_pylist() if len(rows) else []
-    return fit_rows([np.array(x, np.int64) for x in found], rows.column("label").to_numpy())
+    if not len(rows):
+        return fit_rows([], np.zeros(0, int))
+    lists = rows.column("found").combine_chunks()
+    lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
+    found = np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())[:-1])
+    return fit_rows(found, rows.column("label").to_numpy())
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
