@@ -29,7 +29,7 @@ TEXT_BYTES = 2 << 20
 #: One document in so many is also encoded by the sentencepiece library and compared.
 AUDIT_EVERY = 50
 #: Distinct words that a process remembers with their ids, about 200 bytes each.
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 _WORD = re.compile(" *[^ ]+| +")
 
 
