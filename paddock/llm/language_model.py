@@ -28,7 +28,7 @@ END = CLASSES - 1
 #: Words whose counts go out to all tasks; the counts of others are joined.
 SENT = 400_000
 _SLOTS = 20
-_CHUNK = 16 << 20
+_CHUNK = 8 << 20
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -32,6 +32,8 @@ from paddock.llm.frames import stored, tasks, whole_groups
 #: Different stretches of one anchor that are compared in one task.
 MOST = 4096
 _BLOCK = 1 << 16
+#: Text whose equal stretches are merged before the exchange.
+_DEALT_BYTES = 4 << 20
 _FACTORS = texts.mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -112,7 +114,7 @@ def _deal(batches: Iterator[pa.RecordBatch], windows: Windows, buckets: int) ->
     """Stretches by bucket. Those equal to an earlier one of the same chunk go without anchor: they are decided."""
     names = ["bucket", "anchors", "digests", "docs", "starts", "counts"]
     digest = xxhash.xxh3_64_intdigest
-    for batch in texts.chunks(batches, "text"):
+    for batch in texts.chunks(batches, "text", _DEALT_BYTES):
         symbols, bounds = windows.symbols(batch.column("text"))
         start, count, anchor = windows.stretches(symbols, bounds)
         if not len(start):
