@@ -119,13 +119,24 @@ def team_performance(cleaned: DataFrame, rows: int = 3) -> DataFrame:
     return cleaned.select(*ROW_KEY, team_form_reference("finish_position", rows).alias("team_performance"))
 
 
+def _strict_team_columns(cleaned: DataFrame, races: int = 3) -> DataFrame:
+    """Per team and race, every leak-free team feature, from one aggregate of the results."""
+    per_race = cleaned.groupBy(*TEAM_RACE).agg(
+        F.avg("finish_position").alias("_m"), F.coalesce(F.sum("points"), F.lit(0.0)).alias("_p")
+    )
+    earlier = Window.partitionBy(*TEAM_SEASON).orderBy("round").rowsBetween(Window.unboundedPreceding, -1)
+    return per_race.select(
+        *TEAM_RACE,
+        lagged_mean("_m", TEAM, ("season", "round"), races).alias("team_performance"),
+        F.coalesce(F.sum("_p").over(earlier), F.lit(0.0)).alias("team_points_before_race"),
+    ).withColumn("constructor_standings_pos", group_rank_desc("team_points_before_race", RACE))
+
+
 def strict_team_performance(cleaned: DataFrame, races: int = 3) -> DataFrame:
     """Leak-free team form: mean of the team's per-race mean finish over its previous races."""
-    per_race = cleaned.groupBy(*TEAM_RACE).agg(F.avg("finish_position").alias("_m"))
-    lagged = per_race.select(
-        *TEAM_RACE, lagged_mean("_m", TEAM, ("season", "round"), races).alias("team_performance")
+    return cleaned.join(_strict_team_columns(cleaned, races), list(TEAM_RACE), "left").select(
+        *ROW_KEY, "team_performance"
     )
-    return cleaned.join(lagged, list(TEAM_RACE), "left").select(*ROW_KEY, "team_performance")
 
 
 def _standings_columns(df: DataFrame) -> DataFrame:
@@ -157,21 +168,9 @@ def constructor_standings(cleaned: DataFrame) -> DataFrame:
 def strict_constructor_standings(cleaned: DataFrame) -> DataFrame:
     """Leak-free constructor standings: the team's season points from earlier races only, and
     its rank among the race's teams."""
-    per_race = cleaned.groupBy(*TEAM_RACE).agg(
-        F.coalesce(F.sum("points"), F.lit(0.0)).alias("_p")
-    )
-    before = F.coalesce(
-        F.sum("_p").over(
-            Window.partitionBy(*TEAM_SEASON).orderBy("round").rowsBetween(Window.unboundedPreceding, -1)
-        ),
-        F.lit(0.0),
-    )
-    ranked = per_race.withColumn("team_points_before_race", before).withColumn(
-        "constructor_standings_pos", group_rank_desc("team_points_before_race", RACE)
+    return cleaned.join(_strict_team_columns(cleaned), list(TEAM_RACE), "left").select(
+        *ROW_KEY, "team_points_before_race", "constructor_standings_pos"
     )
-    return cleaned.join(
-        ranked.select(*TEAM_RACE, "team_points_before_race", "constructor_standings_pos"), list(TEAM_RACE), "left"
-    ).select(*ROW_KEY, "team_points_before_race", "constructor_standings_pos")
 
 
 def weighted_finish_form(cleaned: DataFrame, span: float = 5.0) -> DataFrame:
@@ -242,8 +241,7 @@ def feature_table(cleaned: DataFrame, qualifying: DataFrame, weather: DataFrame,
         running_total_before("points", DRIVER_SEASON, ("round", "series_id")).alias("driver_points_before_race"),
     ).drop("_team_delta")
     if strict:
-        df = df.join(strict_team_performance(cleaned), list(ROW_KEY), "left")
-        df = df.join(strict_constructor_standings(cleaned), list(ROW_KEY), "left")
+        df = df.join(_strict_team_columns(cleaned), list(TEAM_RACE), "left")
     else:
         df = df.select(
             "*",

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock import RACE, ROW_KEY
+from paddock import ROW_KEY
 from paddock.functions.columns import season_weight
 from paddock.operators.features import BASE_FEATURES, EXTRA_FEATURES
+from paddock.operators.windows import global_row_number
 
 LABEL = "finish_position"
 
@@ -57,46 +58,14 @@ def twelve_feature_frame(training: DataFrame, extended: DataFrame) -> DataFrame:
 def contiguous_folds(training: DataFrame, k: int = 5) -> DataFrame:
     """Assign training rows to k contiguous folds in (season, round, series, driver) order.
 
-    With n = k*q + r rows the first r folds hold q+1 rows. Row numbers come from prefix sums
-    over small count tables (per season-round, then per series within it), so no window ever
-    spans the whole table in one partition.
+    With n = k*q + r rows the first r folds hold q+1 rows. Rows are numbered over a range
+    exchange, so neither the whole table nor one race of every series meets in one task.
     """
     rows = training.where(F.col("split") == "train").select(*ROW_KEY, "driver")
-    per_race = rows.groupBy("season", "round", "series_id").agg(F.count(F.lit(1)).alias("_c"))
-    per_slot = per_race.groupBy("season", "round").agg(F.sum("_c").alias("_slot"))
-    # One row per (season, round): a calendar-sized table whose size does not grow with data,
-    # so its prefix sums and the grand total run in one small partition.
-    calendar = Window.orderBy("season", "round")
-    slot_offset = per_slot.select(
-        "season",
-        "round",
-        F.coalesce(F.sum("_slot").over(calendar.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
-            "_slot_offset"
-        ),
-        F.sum("_slot").over(Window.partitionBy()).alias("_n"),
-    )
-    race_offset = per_race.select(
-        "season",
-        "round",
-        "series_id",
-        F.coalesce(
-            F.sum("_c").over(
-                Window.partitionBy("season", "round").orderBy("series_id").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_race_offset"),
-    )
-    within = F.row_number().over(Window.partitionBy(*RACE).orderBy("driver", "driver_id"))
-    numbered = (
-        rows.select(*ROW_KEY, within.alias("_rn"))
-        .join(race_offset, ["season", "round", "series_id"])
-        .join(F.broadcast(slot_offset), ["season", "round"])
-        .withColumn("_i", F.col("_slot_offset") + F.col("_race_offset") + F.col("_rn"))
-    )
-    n = F.col("_n")
-    q = F.floor(n / k)
-    r = n - q * k
+    order = [F.col(c) for c in ("season", "round", "series_id", "driver", "driver_id")]
+    numbered = global_row_number(rows, order, "_i")
+    q, r = divmod(numbered.count(), k)
     big = r * (q + 1)
     i = F.col("_i")
-    fold = F.when(i <= big, F.ceil(i / (q + 1))).otherwise(r + F.ceil((i - big) / q))
+    fold = F.when(i <= big, F.ceil(i / (q + 1))).otherwise(r + F.ceil((i - big) / max(q, 1)))
     return numbered.select(*ROW_KEY, fold.cast("int").alias("fold"))

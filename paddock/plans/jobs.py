@@ -2,7 +2,9 @@
 
 Every job takes ``(spark, root)`` where ``root`` holds the landing tables
 (``race_results``, ``event_schedule``, ``session_loads``, ``session_laps``,
-``weather_samples``). Nothing is collected to the Spark driver except small scalars.
+``weather_samples``). Nothing is collected to the Spark driver except small scalars. Jobs that
+start from the feature table also take ``stored``, a folder written by `paddock.plans.runs`, and
+then read the table from there instead of building it again.
 """
 
 from __future__ import annotations
@@ -11,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import circuits, cleaning, evaluation, features, profile, splits
-from paddock.plans import models, stacking
+from paddock.plans import models, reports, stacking, trials
 from paddock.plans.inputs import RaceData
 from paddock.session import scratch_path
 from paddock.sources import incremental, landing
-from paddock.sources.tables import table_path
+from paddock.sources.tables import table_path, write_table
 from paddock.streaming import results as results_stream
 from paddock.streaming import weather as weather_stream
 
@@ -119,35 +121,35 @@ def strict_feature_table(spark: SparkSession, root: str) -> DataFrame:
     return RaceData(spark, root).strict_features
 
 
-def null_audit(spark: SparkSession, root: str) -> DataFrame:
+def null_audit(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Missing values per feature-table column and in total."""
-    return features.null_audit(RaceData(spark, root).features)
+    return features.null_audit(RaceData(spark, root, stored=stored).features)
 
 
-def extended_features(spark: SparkSession, root: str) -> DataFrame:
+def extended_features(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Prior-backed target encodings, normalised gap and in-season form on finishers."""
-    return RaceData(spark, root).extended
+    return RaceData(spark, root, stored=stored).extended
 
 
-def strict_extended_features(spark: SparkSession, root: str) -> DataFrame:
+def strict_extended_features(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Extended features with a training-season prior and earlier-race team encoding."""
-    return RaceData(spark, root).strict_extended
+    return RaceData(spark, root, stored=stored).strict_extended
 
 
-def leak_audit(spark: SparkSession, root: str) -> DataFrame:
+def leak_audit(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Rows on which each leak-prone feature differs between its two forms."""
-    d = RaceData(spark, root, reuse={"cleaned", "qualifying", "weather", "features"})
+    d = RaceData(spark, root, reuse={"cleaned", "qualifying", "weather", "features"}, stored=stored)
     return features.leak_audit(d.features, d.strict_features, d.extended, d.strict_extended)
 
 
-def race_calendar(spark: SparkSession, root: str) -> DataFrame:
+def race_calendar(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Races of the feature table per series, newest season first."""
-    return features.race_calendar(RaceData(spark, root).features)
+    return features.race_calendar(RaceData(spark, root, stored=stored).features)
 
 
-def chronological_head(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+def chronological_head(spark: SparkSession, root: str, n: int = 10, stored: str | None = None) -> DataFrame:
     """A preview of the feature table: its first rows in race order."""
-    return features.chronological_head(RaceData(spark, root).features, n)
+    return features.chronological_head(RaceData(spark, root, stored=stored).features, n)
 
 
 def circuit_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -156,19 +158,19 @@ def circuit_summary(spark: SparkSession, root: str) -> DataFrame:
     return circuits.circuit_summary(d.cleaned, d.tables.event_schedule, d.tables.circuits, d.weather)
 
 
-def training_frame(spark: SparkSession, root: str) -> DataFrame:
+def training_frame(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Finishers with complete base features, tagged with split, stage and weight."""
-    return RaceData(spark, root).training.select(*splits.TRAINING_COLUMNS)
+    return RaceData(spark, root, stored=stored).training.select(*splits.TRAINING_COLUMNS)
 
 
-def contiguous_folds(spark: SparkSession, root: str) -> DataFrame:
+def contiguous_folds(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Five contiguous, chronological cross-validation folds of the training rows."""
-    return splits.contiguous_folds(RaceData(spark, root, reuse={"training"}).training)
+    return splits.contiguous_folds(RaceData(spark, root, reuse={"training"}, stored=stored).training)
 
 
-def baseline_mae(spark: SparkSession, root: str) -> DataFrame:
+def baseline_mae(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Holdout MAE of grid position and of weighted form used as predictions."""
-    return evaluation.baseline_mae(RaceData(spark, root).training)
+    return evaluation.baseline_mae(RaceData(spark, root, stored=stored).training)
 
 
 def _ranked_fixed(d: RaceData) -> DataFrame:
@@ -176,35 +178,35 @@ def _ranked_fixed(d: RaceData) -> DataFrame:
     return evaluation.scored_test_rows(d.training)
 
 
-def rank_within_race(spark: SparkSession, root: str) -> DataFrame:
+def rank_within_race(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Fixed-scorer scores of holdout rows and the positions they give within each race."""
-    ranked = _ranked_fixed(RaceData(spark, root))
+    ranked = _ranked_fixed(RaceData(spark, root, stored=stored))
     return ranked.select("series_id", "season", "round", "driver_id", "score", "predicted_position")
 
 
-def prediction_errors(spark: SparkSession, root: str) -> DataFrame:
+def prediction_errors(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Actual finish, ranked prediction and errors per holdout row."""
-    return evaluation.prediction_errors(_ranked_fixed(RaceData(spark, root)))
+    return evaluation.prediction_errors(_ranked_fixed(RaceData(spark, root, stored=stored)))
 
 
-def error_stats(spark: SparkSession, root: str) -> DataFrame:
+def error_stats(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """MAE of raw scores and mean and population std of ranked errors."""
-    return evaluation.error_stats(_ranked_fixed(RaceData(spark, root)))
+    return evaluation.error_stats(_ranked_fixed(RaceData(spark, root, stored=stored)))
 
 
-def race_mae(spark: SparkSession, root: str) -> DataFrame:
+def race_mae(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """MAE of ranked predictions per race."""
-    return evaluation.race_mae(_ranked_fixed(RaceData(spark, root)))
+    return evaluation.race_mae(_ranked_fixed(RaceData(spark, root, stored=stored)))
 
 
-def best_worst_races(spark: SparkSession, root: str) -> DataFrame:
+def best_worst_races(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """The five best and five worst predicted races."""
-    return evaluation.best_worst_races(evaluation.race_mae(_ranked_fixed(RaceData(spark, root))))
+    return evaluation.best_worst_races(evaluation.race_mae(_ranked_fixed(RaceData(spark, root, stored=stored))))
 
 
-def error_histogram(spark: SparkSession, root: str) -> DataFrame:
+def error_histogram(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Ranked prediction errors in thirty equal-width bins."""
-    return evaluation.error_histogram(_ranked_fixed(RaceData(spark, root, reuse={"training"})))
+    return evaluation.error_histogram(_ranked_fixed(RaceData(spark, root, reuse={"training"}, stored=stored)))
 
 
 def race_predictability(spark: SparkSession, root: str) -> DataFrame:
@@ -223,106 +225,107 @@ def default_race(features_df: DataFrame) -> tuple[int, int, int]:
     return (row["series_id"], row["season"], row["round"])
 
 
-def race_slice(spark: SparkSession, root: str, race: tuple[int, int, int] | None = None) -> DataFrame:
+def race_slice(spark: SparkSession, root: str, race: tuple[int, int, int] | None = None,
+               stored: str | None = None) -> DataFrame:
     """One race's finishers with complete features and a display label (default: first calendar race)."""
-    d = RaceData(spark, root)
+    d = RaceData(spark, root, stored=stored)
     series_id, season, round_ = race or default_race(d.features)
     return evaluation.race_slice(d.features, series_id, season, round_)
 
 
-def finish_histogram(spark: SparkSession, root: str) -> DataFrame:
+def finish_histogram(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Finish positions in twenty equal-width bins with the mean finish."""
-    return evaluation.finish_histogram(RaceData(spark, root).features)
+    return evaluation.finish_histogram(RaceData(spark, root, stored=stored).features)
 
 
-def finish_density(spark: SparkSession, root: str) -> DataFrame:
+def finish_density(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Gaussian kernel density of finish positions on a 200-point grid."""
-    return profile.finish_density(RaceData(spark, root).features)
+    return profile.finish_density(RaceData(spark, root, stored=stored).features)
 
 
-def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
+def correlation_matrix(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Pairwise-complete correlations of the base features and the label."""
-    return profile.correlation_matrix(RaceData(spark, root).features)
+    return profile.correlation_matrix(RaceData(spark, root, stored=stored).features)
 
 
-def target_correlation(spark: SparkSession, root: str) -> DataFrame:
+def target_correlation(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Each base feature's correlation with finish position, ascending."""
-    return profile.target_correlation(RaceData(spark, root).features)
+    return profile.target_correlation(RaceData(spark, root, stored=stored).features)
 
 
-def grid_finish_trend(spark: SparkSession, root: str) -> DataFrame:
+def grid_finish_trend(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Least-squares line of finish on grid, sampled at 100 grid values."""
-    return profile.grid_finish_trend(RaceData(spark, root).features)
+    return profile.grid_finish_trend(RaceData(spark, root, stored=stored).features)
 
 
-def linear_model(spark: SparkSession, root: str) -> DataFrame:
+def linear_model(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Weighted least-squares coefficients and holdout MAE."""
-    return models.linear_model(RaceData(spark, root, reuse={"training"}).training)
+    return models.linear_model(RaceData(spark, root, reuse={"training"}, stored=stored).training)
 
 
-def random_forest(spark: SparkSession, root: str) -> DataFrame:
+def random_forest(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Random forest (100 trees, depth 6) train and holdout MAE."""
-    return models.single_model(RaceData(spark, root, reuse={"training"}).training, "random_forest")
+    return models.single_model(RaceData(spark, root, reuse={"training"}, stored=stored).training, "random_forest")
 
 
-def boost_fast(spark: SparkSession, root: str) -> DataFrame:
+def boost_fast(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Fast booster (50 rounds, depth 2) train and holdout MAE."""
-    return models.single_model(RaceData(spark, root, reuse={"training"}).training, "boost_fast")
+    return models.single_model(RaceData(spark, root, reuse={"training"}, stored=stored).training, "boost_fast")
 
 
-def boost_slow(spark: SparkSession, root: str) -> DataFrame:
+def boost_slow(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Slow booster (500 rounds, depth 3, rate 0.01) train and holdout MAE."""
-    return models.single_model(RaceData(spark, root, reuse={"training"}).training, "boost_slow")
+    return models.single_model(RaceData(spark, root, reuse={"training"}, stored=stored).training, "boost_slow")
 
 
-def boost_deep(spark: SparkSession, root: str) -> DataFrame:
+def boost_deep(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Deep booster (200 rounds, depth 4) train and holdout MAE."""
-    return models.single_model(RaceData(spark, root, reuse={"training"}).training, "boost_deep")
+    return models.single_model(RaceData(spark, root, reuse={"training"}, stored=stored).training, "boost_deep")
 
 
-def ridge_meta(spark: SparkSession, root: str) -> DataFrame:
+def ridge_meta(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Ridge coefficients on grid and form as fixed base predictions (validation season)."""
-    return models.ridge_meta(RaceData(spark, root, reuse={"training"}).training)
+    return models.ridge_meta(RaceData(spark, root, reuse={"training"}, stored=stored).training)
 
 
-def model_suite(spark: SparkSession, root: str) -> DataFrame:
+def model_suite(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Holdout MAE of the five base learners and the grid baseline."""
-    return models.model_suite(RaceData(spark, root, reuse={"training"}).training)
+    return models.model_suite(RaceData(spark, root, reuse={"training"}, stored=stored).training)
 
 
-def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+def model_leaderboard(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Models ranked by holdout MAE with the change against the grid baseline."""
-    return models.model_leaderboard(models.model_suite(RaceData(spark, root, reuse={"training"}).training))
+    return models.model_leaderboard(models.model_suite(RaceData(spark, root, reuse={"training"}, stored=stored).training))
 
 
-def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+def feature_importance(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Random-forest feature importances, summing to one."""
-    return models.feature_importance(RaceData(spark, root, reuse={"training"}).training)
+    return models.feature_importance(RaceData(spark, root, reuse={"training"}, stored=stored).training)
 
 
-def learning_curve(spark: SparkSession, root: str) -> DataFrame:
+def learning_curve(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Training RMSE of the deep booster after each round."""
-    return models.learning_curve(RaceData(spark, root, reuse={"training"}).training)
+    return models.learning_curve(RaceData(spark, root, reuse={"training"}, stored=stored).training)
 
 
 def predict_race(spark: SparkSession, root: str, model: str = "linear_model",
-                 race: tuple[int, int, int] | None = None) -> DataFrame:
+                 race: tuple[int, int, int] | None = None, stored: str | None = None) -> DataFrame:
     """One race's finishers scored by a learner fitted on the training seasons, ranked."""
-    d = RaceData(spark, root, reuse={"features", "training"})
+    d = RaceData(spark, root, reuse={"features", "training"}, stored=stored)
     series_id, season, round_ = race or default_race(d.features)
     pick = (F.col("series_id") == series_id) & (F.col("season") == season) & (F.col("round") == round_)
     race_rows = d.training.where(pick)
     return models.predict_race(d.training, race_rows, model)
 
 
-def stack_holdout(spark: SparkSession, root: str) -> DataFrame:
+def stack_holdout(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """MAE per base and stack of the eight-feature two-stage stack."""
-    return stacking.stack_holdout(RaceData(spark, root, reuse={"training"}).training)
+    return stacking.stack_holdout(RaceData(spark, root, reuse={"training"}, stored=stored).training)
 
 
-def stack_delta_rank(spark: SparkSession, root: str) -> DataFrame:
+def stack_delta_rank(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Positions-gained stack turned into ranked finishes per holdout row."""
-    return stacking.stack_delta_rank(RaceData(spark, root, reuse={"features", "twelve"}).twelve)
+    return stacking.stack_delta_rank(RaceData(spark, root, reuse={"features", "twelve"}, stored=stored).twelve)
 
 
 def upsert_results(spark: SparkSession, root: str) -> DataFrame:
@@ -371,3 +374,27 @@ def stream_weather_rollup(spark: SparkSession, root: str) -> DataFrame:
         spark, table_path(root, "weather_samples"), d.tables.session_loads, f"{folder}/weather", f"{folder}/_checkpoint"
     )
     return weather_stream.read_weather(spark, f"{folder}/weather")
+
+
+def feature_store_read(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    """All feature-table reports in one long table, made from a stored feature table alone.
+
+    Without ``stored`` the feature table is first built and written, partitioned by season.
+    """
+    if stored is None:
+        stored = scratch_path(spark, "feature_store")
+        write_table(RaceData(spark, root).features, f"{stored}/features")
+    d = RaceData(spark, root, reuse={"training"}, stored=stored)
+    return reports.feature_reports(d.features, d.training)
+
+
+def feature_trials(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    """What each feature, added to the linear model in turn, does to the holdout error and the row count."""
+    return trials.feature_trials(RaceData(spark, root, stored=stored).features)
+
+
+def leak_impact(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    """Holdout error of each base learner on the established features and on their leak-free forms."""
+    d = RaceData(spark, root, reuse={"cleaned", "qualifying", "weather", "features", "strict_features"}, stored=stored)
+    strict = splits.twelve_feature_frame(splits.training_frame(d.strict_features), d.strict_extended)
+    return trials.leak_impact(splits.twelve_feature_frame(d.training, d.extended), strict)

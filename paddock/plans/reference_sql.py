@@ -79,6 +79,19 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "grid_finish_trend": ("feature_table",),
     "chronological_head": ("feature_table",),
     "circuit_summary": ("clean_results", "collect_weather"),
+    "feature_store_read": (
+        "null_audit",
+        "race_calendar",
+        "finish_histogram",
+        "finish_density",
+        "correlation_matrix",
+        "target_correlation",
+        "grid_finish_trend",
+        "baseline_mae",
+        "error_stats",
+        "error_histogram",
+        "race_mae",
+    ),
     "upsert_results": ("collect_results",),
     "resume_collection": ("collect_results",),
     "stream_results_ingest": ("clean_results",),

@@ -11,13 +11,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators import evaluation, splits
+from paddock.operators import evaluation, features, profile, splits
 from paddock.plans import models, stacking, tuning
 from paddock.plans.inputs import RaceData
 
 NOTE = "Non-finishers were excluded before fitting and before ranking; ranked errors assume the finishers are known."
 
 
+def _long(report: str, rows: DataFrame, *key: str) -> DataFrame:
+    """A report as one row per row and column outside its key."""
+    item = F.concat_ws("/", *[F.col(k).cast("string") for k in key]).alias("item")
+    cells = [
+        F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in rows.columns if c not in key
+    ]
+    return rows.select(F.lit(report).alias("report"), item, F.inline(F.array(*cells)))
+
+
+def feature_reports(table: DataFrame, training: DataFrame) -> DataFrame:
+    """``report, item, metric, value``: every report on a feature table and its training frame.
+
+    ``item`` holds the key of the report's row, its parts joined by ``/``, and ``metric`` names the
+    column that ``value`` is from.
+    """
+    ranked = evaluation.scored_test_rows(training)
+    parts = [
+        _long("null_audit", features.null_audit(table), "column_name"),
+        _long("race_calendar", features.race_calendar(table), "series_id", "season", "round"),
+        _long("finish_histogram", evaluation.finish_histogram(table), "bin"),
+        _long("finish_density", profile.finish_density(table), "j"),
+        _long("correlation_matrix", profile.correlation_matrix(table), "var_a", "var_b"),
+        _long("target_correlation", profile.target_correlation(table), "feature"),
+        _long("grid_finish_trend", profile.grid_finish_trend(table), "k"),
+        _long("baseline_mae", evaluation.baseline_mae(training)),
+        _long("error_stats", evaluation.error_stats(ranked)),
+        _long("error_histogram", evaluation.error_histogram(ranked), "bin"),
+        _long("race_mae", evaluation.race_mae(ranked), "series_id", "season", "round"),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def train_report(spark: SparkSession, root: str, trials: int = 150) -> DataFrame:
     d = RaceData(spark, root, reuse={"features", "training"})
     training = d.training

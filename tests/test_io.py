@@ -82,3 +82,17 @@ def test_reports_read_a_stored_feature_table(spark, data_dir, tmp_path):
     b = evaluation.race_mae(evaluation.scored_test_rows(stored.training))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert stored.features.count() == fresh.features.count()
+
+
+def test_stored_reports_ignore_later_landings(spark, data_dir, tmp_path):
+    from paddock.plans import jobs, runs
+
+    out = str(tmp_path / "tables")
+    runs.build_features(spark, os.path.join(data_dir, "sf0.001"), out)
+    expected = jobs.feature_store_read(spark, os.path.join(data_dir, "sf0.001"))
+    # The landing folder is not there at all, so only the stored table can be read.
+    found = jobs.feature_store_read(spark, str(tmp_path / "missing"), stored=out)
+    key = ["report", "item", "metric"]
+    assert found.select(key).distinct().count() == found.count()
+    assert found.select(key).exceptAll(expected.select(key)).count() == 0
+    assert found.where("report = 'race_mae'").exceptAll(expected).count() == 0
