@@ -45,8 +45,13 @@ def lagged_ewm(value: str | Column, partition: Sequence[str], order: Sequence[st
     earlier values are folded oldest first as acc = acc*b + x, which never overflows.
     The value must be non-NULL (NULLs are skipped by the collection).
     """
-    b = 1.0 - 2.0 / (span + 1.0)
     history = F.collect_list(col(value).cast("double")).over(_spec(partition, order).rowsBetween(-horizon, -1))
+    return ewm(history, span)
+
+
+def ewm(history: Column, span: float = 5.0) -> Column:
+    """Adjusted exponentially weighted mean of an array of doubles, oldest first; NULL if it is empty."""
+    b = 1.0 - 2.0 / (span + 1.0)
     return F.aggregate(
         history,
         F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den")),

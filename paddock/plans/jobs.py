@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators import circuits, cleaning, evaluation, features, profile, splits
+from paddock.operators import circuits, cleaning, evaluation, features, profile, race_eve, splits
 from paddock.plans import models, reports, stacking, trials
 from paddock.plans.inputs import RaceData
 from paddock.session import scratch_path
@@ -318,6 +318,14 @@ def predict_race(spark: SparkSession, root: str, model: str = "linear_model",
     return models.predict_race(d.training, race_rows, model)
 
 
+def forecast_races(spark: SparkSession, root: str, model: str = "random_forest", season: int = 2025,
+                   stored: str | None = None) -> DataFrame:
+    """The finishing order to expect in every race of a season on its eve, races without results included."""
+    d = RaceData(spark, root, reuse={"cleaned", "qualifying", "strict_features"}, stored=stored)
+    entries = race_eve.race_eve_features(d.cleaned, d.qualifying, season)
+    return models.forecast_races(splits.training_frame(d.strict_features, test_season=season), entries, model)
+
+
 def stack_holdout(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """MAE per base and stack of the eight-feature two-stage stack."""
     return stacking.stack_holdout(RaceData(spark, root, reuse={"training"}, stored=stored).training)
@@ -334,8 +342,8 @@ def upsert_results(spark: SparkSession, root: str) -> DataFrame:
     return incremental.upsert_results(spark, d.tables, scratch_path(spark, "upsert_results"))
 
 
-def resume_collection(spark: SparkSession, root: str, runs_of: int = 1) -> DataFrame:
-    """Land results, qualifying and weather session by session, stopping after every batch and
+def resume_collection(spark: SparkSession, root: str, runs_of: int = 2) -> DataFrame:
+    """Land results, qualifying and weather session by session, stopping after `runs_of` batches and
     restarting until nothing is pending; returns the landed results."""
     d = RaceData(spark, root)
     state = scratch_path(spark, "resume_collection")

@@ -164,6 +164,7 @@ def model_suite(training: DataFrame, feature_cols: Sequence[str] = BASE_FEATURES
     """Holdout MAE of every base learner fitted on the training seasons, beside the grid baseline."""
     train, test = _frames(training, feature_cols)
     fitted = fit_all([((name, train, feature_cols), {"prediction_col": f"pred_{name}"}) for name in BASE_MODELS])
+    train.unpersist()
     scored = test
     for model in fitted:
         scored = model.transform(scored)
@@ -195,6 +196,7 @@ def feature_importance(training: DataFrame, feature_cols: Sequence[str] = BASE_F
     """Importances of the random forest fitted on the training seasons, summing to one."""
     train, _ = _frames(training, feature_cols)
     model = fit("random_forest", train, feature_cols)
+    train.unpersist()
     values = model.featureImportances.toArray()
     total = float(values.sum()) or 1.0
     rows = [(c, float(v) / total) for c, v in zip(feature_cols, values)]
@@ -212,6 +214,7 @@ def learning_curve(training: DataFrame, name: str = "boost_deep", feature_cols:
     model = fit(name, train, feature_cols)
     # The model reads the weight column it was fitted with; unit weights give the plain mean.
     errors = model.evaluateEachIteration(train.withColumn("weight", F.lit(1.0)), "squared")
+    train.unpersist()
     rows = [(i + 1, float(math.sqrt(max(e, 0.0)))) for i, e in enumerate(errors)]
     return training.sparkSession.createDataFrame(rows, "round_no int, train_rmse double")
 
@@ -267,9 +270,22 @@ def predict_race(training: DataFrame, race_rows: DataFrame, name: str = "linear_
     """Score one race's finishers with a learner fitted on the training seasons and rank them."""
     train, _ = _frames(training, feature_cols)
     model = fit(name, train, feature_cols, prediction_col="score")
+    train.unpersist()
     scored = model.transform(assemble(race_rows, feature_cols))
     w = Window.partitionBy(*RACE).orderBy("score", "driver", "driver_id")
     return scored.select(
         *ROW_KEY, "driver", "team", "grid_position", LABEL, "score",
         F.row_number().over(w).alias("predicted_position"),
     )
+
+
+def forecast_races(training: DataFrame, entries: DataFrame, name: str = "random_forest",
+                   feature_cols: Sequence[str] = BASE_FEATURES) -> DataFrame:
+    """Score entries of races that need no results yet with a learner fitted on the training seasons, and rank them."""
+    train, _ = _frames(training, feature_cols)
+    model = fit(name, train, feature_cols, prediction_col="score")
+    train.unpersist()
+    place = F.row_number().over(Window.partitionBy(*RACE).orderBy("score", "driver"))
+    return model.transform(assemble(entries, feature_cols)).select(
+        *RACE, "driver", "driver_id", "team", *feature_cols, "score", place.alias("predicted_position")
+    )

@@ -2,8 +2,8 @@
 
 `upsert_results` merges batches of exports into the stored raw results table (latest export
 per driver-race wins; see `paddock.sources.storage`). `ResumableCollection` lands results,
-qualifying gaps and weather session by session: each batch of sessions is written to its own
-folder, and only then is the batch recorded in a progress log, as one file that is there whole or
+qualifying gaps and weather session by session. A run reads every landing table once and stages
+the rows of its sessions by batch; each batch is then written to its own folder, and only then is the batch recorded in a progress log, as one file that is there whole or
 not at all. A stop at any point leaves no partial rows visible (readers only see logged batches),
 and a restart skips logged sessions and rewrites an unlogged batch in place instead of doubling it.
 """
@@ -11,13 +11,15 @@ and a restart skips logged sessions and rewrites an unlogged batch in place inst
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock import RACE
 from paddock.operators.windows import global_row_number
 from paddock.sources import landing
-from paddock.sources.storage import has_rows
+from paddock.sources.storage import has_rows, remove_own
 from paddock.sources.tables import Tables
 from paddock.streaming.results import as_raw_results, merge_exports, stored_raw
 
@@ -84,28 +86,43 @@ class ResumableCollection:
             return 0
         batches = math.ceil(n / self.sessions_per_batch)
         numbered = global_row_number(todo, [F.col("session_key")], "_i")
-        numbered = numbered.withColumn("_b", F.floor((F.col("_i") - 1) / self.sessions_per_batch).cast("int")).persist()
-        done = 0
-        for b in range(batches):
-            if max_batches is not None and done >= max_batches:
-                break
+        numbered = numbered.select(
+            "session_key", F.floor((F.col("_i") - 1) / self.sessions_per_batch).cast("int").alias("batch")
+        )
+        now = batches if max_batches is None else min(batches, max_batches)
+        numbered = numbered.where(F.col("batch") < now).persist()
+        staging = f"{self.state}/_staging/{uuid.uuid4().hex}"
+        staged = {name: self._stage(rows, f"{staging}/{name}") for name, rows in self._rows_of(numbered).items()}
+        for b in range(now):
             batch_id = f"{logged:012d}-{b:06d}"
-            sessions = numbered.where(F.col("_b") == b).select("session_key")
-            self._write_batch(sessions, batch_id)
-            sessions.withColumn("batch_id", F.lit(batch_id)).coalesce(1).write.mode("append").parquet(self.progress_path)
-            done += 1
+            self._write_batch({name: rows.where(F.col("batch") == b) for name, rows in staged.items()}, batch_id)
+            sessions = numbered.where(F.col("batch") == b).select("session_key", F.lit(batch_id).alias("batch_id"))
+            sessions.coalesce(1).write.mode("append").parquet(self.progress_path)
         numbered.unpersist()
-        return done
+        remove_own(self.spark, staging)
+        return now
 
-    def _write_batch(self, sessions: DataFrame, batch_id: str) -> None:
+    def _rows_of(self, sessions: DataFrame) -> dict[str, DataFrame]:
+        """What the landed tables need of the given sessions, with the further columns of `sessions`."""
+        t = self.tables
+        laps = t.session_laps.where(F.col("session_type") == "Q")
+        rows = {
+            "results": t.race_results,
+            "qualifying": laps.select("session_key", *RACE, "session_type", "driver", "lap_ms"),
+            "weather": t.weather_samples.select("session_key", *RACE, "sample_ts", "rainfall", "air_temp"),
+        }
+        return {name: df.join(sessions, "session_key") for name, df in rows.items()}
+
+    def _stage(self, rows: DataFrame, path: str) -> DataFrame:
+        rows.write.partitionBy("batch").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def _write_batch(self, rows: dict[str, DataFrame], batch_id: str) -> None:
         t = self.tables
-        rr = t.race_results.join(sessions, "session_key", "left_semi")
-        laps = t.session_laps.join(sessions, "session_key", "left_semi")
-        samples = t.weather_samples.join(sessions, "session_key", "left_semi")
         outputs = {
-            "results": landing.collect_results(rr, t.event_schedule, t.session_loads),
-            "qualifying": landing.collect_qualifying(laps, t.session_loads),
-            "weather": landing.collect_weather(samples, t.session_loads),
+            "results": landing.collect_results(rows["results"], t.event_schedule, t.session_loads),
+            "qualifying": landing.collect_qualifying(rows["qualifying"], t.session_loads),
+            "weather": landing.collect_weather(rows["weather"], t.session_loads),
         }
         for name, df in outputs.items():
             df.write.mode("overwrite").parquet(f"{self.state}/{name}/batch_id={batch_id}")

@@ -147,8 +147,12 @@ def collect_weather(weather_samples: DataFrame, session_loads: DataFrame) -> Dat
         weather_samples.select("session_key", *RACE, "sample_ts", "rainfall", "air_temp"),
         session_loads,
     )
-    distinct = samples.dropDuplicates(["session_key", "sample_ts"])
-    return distinct.groupBy(*RACE).agg(
+    return race_weather(samples.dropDuplicates(["session_key", "sample_ts"]))
+
+
+def race_weather(samples: DataFrame) -> DataFrame:
+    """Per race of distinct usable samples: whether any recorded rain, and the mean air temperature."""
+    return samples.groupBy(*RACE).agg(
         F.max(F.when(F.col("rainfall"), 1).otherwise(0)).alias("is_wet_race"),
         F.avg(nan_to_null("air_temp")).alias("air_temp"),
     )

@@ -1,21 +1,19 @@
 """Streaming rollup of weather samples into the per-race weather table.
 
-Samples may arrive days late and out of order, and none is discarded: repeated samples are
-removed by a stateful de-duplication on (session, timestamp) without a watermark, and the
-race aggregate (any rain, mean air temperature) is kept in the streaming state. Each
-micro-batch's updated races replace their stored rows (`upsert_replace`).
+Samples may arrive days late and out of order, and none is discarded. The stream itself keeps no
+state: each micro-batch is merged into a stored table of distinct samples, one per session and
+timestamp, and the races it touches are aggregated again from there. Their new rows replace the
+stored ones. Both merges are idempotent, so a replayed micro-batch changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paddock import RACE
-from paddock.functions.columns import nan_to_null
-from paddock.sources.landing import keep_usable
+from paddock.sources.landing import keep_usable, race_weather
 from paddock.sources.schemas import WEATHER_SAMPLES
-from paddock.sources.storage import stream_table, upsert_replace
+from paddock.sources.storage import in_partitions, read_stored, stream_table, upsert_latest, upsert_replace, with_bucket
 
 
 def run_weather_stream(
@@ -26,23 +24,21 @@ def run_weather_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
+    """Merge all new sample files into the weather table at `table`; the samples are kept beside it."""
     samples = stream_table(spark, weather_path, WEATHER_SAMPLES, max_files_per_trigger)
     usable = keep_usable(samples.select("session_key", *RACE, "sample_ts", "rainfall", "air_temp"), session_loads)
-    rolled = (
-        usable.dropDuplicates(["session_key", "sample_ts"])
-        .groupBy(*RACE)
-        .agg(
-            F.max(F.when(F.col("rainfall"), 1).otherwise(0)).alias("is_wet_race"),
-            F.avg(nan_to_null("air_temp")).alias("air_temp"),
-        )
-    )
+    kept = f"{table}-samples"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_replace(spark, table, batch, RACE)
+        batch.persist()
+        upsert_latest(spark, kept, batch, [*RACE, "session_key", "sample_ts"], [])
+        touched = in_partitions(read_stored(spark, kept, batch.schema), with_bucket(batch))
+        races = touched.join(batch.select(*RACE).distinct(), list(RACE), "left_semi")
+        upsert_replace(spark, table, race_weather(races), RACE)
+        batch.unpersist()
 
     query = (
-        rolled.writeStream.outputMode("update")
-        .foreachBatch(merge)
+        usable.writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -67,7 +67,7 @@ def test_resumable_collection_survives_stops(spark, data_dir, tmp_path):
     job = incremental.ResumableCollection(spark, t, str(tmp_path / "state"), sessions_per_batch=20)
     # A stop after writing a batch but before recording it: the batch is redone, not doubled.
     pending = job.pending().orderBy("session_key").limit(20)
-    job._write_batch(pending, "000000000000-000000")
+    job._write_batch(job._rows_of(pending), "000000000000-000000")
     while job.run(max_batches=1):
         pass
     expected = landing.collect_results(t.race_results, t.event_schedule, t.session_loads)
