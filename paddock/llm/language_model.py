@@ -138,12 +138,28 @@ class LanguageModel:
         return np.log10((counts + 1) / (self.tokens + self.kinds + 1))
 
 
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The ``most`` rows of ``counts (word, n)`` with the highest ``n``, ties by word.
+
+    Words are first counted by the magnitude of their ``n``, so that only those near or above the
+    last one wanted are sorted, however many words there are.
+    """
+    magnitude = F.floor(F.log2("n") * 8)
+    left, least = most, None
+    for size, words in sorted(counts.groupBy(magnitude.alias("size")).count().collect(), reverse=True):
+        left, least = left - words, size
+        if left <= 0:
+            break
+    near = counts if least is None else counts.where(magnitude >= least)
+    return near.orderBy(F.desc("n"), "word").limit(most)
+
+
 def fit(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
     """Train on all texts; returns the model and the stored table of word counts."""
     counts = stored(word_counts(docs), "word-counts")
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = docs.count()
-    top = counts.orderBy(F.desc("n"), "word").limit(SENT).toArrow()
+    top = most_frequent(counts, SENT).toArrow()
     words, n = top["word"].to_numpy(), top["n"].to_numpy()
     order = np.lexsort((words, -n))
     words, n = words[order], n[order]

@@ -76,6 +76,15 @@ def test_language_model_beats_word_frequencies(spark, data_dir):
     assert sum(r.score for r in held) > 0.9 * sum(r.base_score for r in held)
 
 
+def test_most_frequent_words_with_ties(spark):
+    rows = [(i, 1 + 5000 // (i // 7 + 1)) for i in range(3000)]
+    counts = spark.createDataFrame(rows, "word long, n long")
+    for most in (1, 10, 1000, 5000):
+        want = sorted(rows, key=lambda r: (-r[1], r[0]))[:most]
+        assert [tuple(r) for r in language_model.most_frequent(counts, most).collect()] == want
+    assert language_model.most_frequent(counts.limit(0), 5).count() == 0
+
+
 def test_class_probabilities_are_normalised():
     table = language_model.train(np.random.default_rng(2).integers(0, 5, (language_model.CLASSES,) * 2), steps=5)
     assert np.allclose((10**table).sum(1), 1)
