@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from paddock.llm import embedding_dedup, lz_dedup, repeats, simhash, suffix_dedup
@@ -162,6 +163,33 @@ def test_vectors_link_as_in_brute_force(spark):
     assert all(r.kept == (i == r.component_id) for i, r in found.items())
 
 
+def test_pairs_and_neighbouring_groups_are_found_beside_a_large_group(spark):
+    rng = np.random.default_rng(6)
+
+    def directions(count):
+        drawn = rng.normal(size=(count, 64))
+        return drawn / np.linalg.norm(drawn, axis=1)[:, None]
+
+    def beside(centres, cosine=0.962):
+        other = directions(len(centres))
+        other -= (other * centres).sum(1)[:, None] * centres
+        return cosine * centres + np.sqrt(1 - cosine**2) * other / np.linalg.norm(other, axis=1)[:, None]
+
+    # Made up: a large group, pairs, pairs of tight groups of 30 vectors, and vectors without links.
+    large = np.repeat(directions(1), 1500, 0) + rng.normal(0, 0.01, (1500, 64))
+    singles, centres = directions(3000), directions(100)
+    tight = np.repeat(np.stack([centres, beside(centres)], 1).reshape(-1, 64), 30, 0) + rng.normal(0, 0.001, (6000, 64))
+    pairs = np.stack([singles, beside(singles)], 1).reshape(-1, 64)
+    vectors = np.concatenate([large, tight, pairs, directions(8000)])
+    want = np.concatenate([np.zeros(1500), 1500 + np.arange(6000) // 60 * 60, 7500 + np.arange(6000) // 2 * 2, 13500 + np.arange(8000)])
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}))
+    found = embedding_dedup.near_duplicates(rows).toPandas().sort_values("vec_id")
+    wrong = found.component_id.to_numpy() != want
+    assert not wrong[:7500].any()
+    assert wrong[7500:].mean() < 0.001
+    assert (found.n_links.to_numpy()[1500:7500] == 59).all()
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     for f in (simhash.near_duplicates, simhash.keep_first, suffix_dedup.remove_repeats, lz_dedup.remove_repeats, lz_dedup.cut_repeats):
