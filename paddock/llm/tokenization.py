@@ -26,8 +26,6 @@ from paddock.llm import texts
 MARK = "▁"
 #: Texts encoded at a time; their ids and offsets are held in memory together.
 TEXT_BYTES = 2 << 20
-#: One document in so many is also encoded by the sentencepiece library and compared.
-AUDIT_EVERY = 50
 #: Distinct words that a process remembers with their ids, about 200 bytes each.
 REMEMBERED = 250_000
 _WORD = re.compile(" *[^ ]+| +")
@@ -164,12 +162,11 @@ def codec(content: bytes) -> Codec:
     return Codec(content)
 
 
-def tokenize(docs: DataFrame, model_path: str, threads: int = 2, audit_every: int = AUDIT_EVERY) -> DataFrame:
+def tokenize(docs: DataFrame, model_path: str, threads: int = 2) -> DataFrame:
     """``doc_id, token_ids, n_tokens, round_trip, parity`` for every document.
 
-    ``round_trip`` says whether decoding the ids gives the text back. ``parity`` says, for
-    documents whose id is divisible by ``audit_every``, whether the sentencepiece library gives the
-    same ids, and is null for others. Whole texts are encoded, without start or end tokens; a null
+    ``round_trip`` says whether decoding the ids gives the text back, and ``parity`` whether the
+    sentencepiece library gives the same ids; another split of the same text only shows there. Whole texts are encoded, without start or end tokens; a null
     text counts as empty and has no tokens. The model file is read once where the plan is built and
     sent along, so executors need no copy.
     """
@@ -184,17 +181,14 @@ def tokenize(docs: DataFrame, model_path: str, threads: int = 2, audit_every: in
             ids = own.encode(rows)
             sizes = np.array([len(x) for x in ids], np.int32)
             ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-            audited = [
-                own.checker.encode(text) == found.tolist() if doc is not None and doc % audit_every == 0 else None
-                for doc, text, found in zip(batch.column("doc_id").to_pylist(), rows, ids, strict=True)
-            ]
+            same = [own.checker.encode(text) == found.tolist() for text, found in zip(rows, ids, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).astype(np.int32))),
                     pa.array(sizes),
                     pa.array([a == b for a, b in zip(own.decode(ids), rows, strict=True)], pa.bool_()),
-                    pa.array(audited, pa.bool_()),
+                    pa.array(same, pa.bool_()),
                 ],
                 ["doc_id", "token_ids", "n_tokens", "round_trip", "parity"],
             )

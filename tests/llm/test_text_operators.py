@@ -141,7 +141,7 @@ def test_tokens_round_trip_and_match_the_library(spark, data_dir):
     docs = queries.table(spark, f"{data_dir}/sf0.001", "documents").select("doc_id", "text")
     odd = [(10**6, None), (10**6 + 1, ""), (10**6 + 2, "  a  b "), (10**6 + 3, "\U0001f600 日本\0<s>\n\n"), (10**6 + 4, "x ")]
     docs = docs.unionByName(spark.createDataFrame(odd, docs.schema))
-    found = tokenization.tokenize(docs, queries.tokenizer_model(), audit_every=1)
-    assert found.where("not round_trip or not parity").count() == 0
+    found = tokenization.tokenize(docs, queries.tokenizer_model())
+    assert found.where("round_trip and parity").count() == docs.count()
     assert found.where(F.col("n_tokens") != F.size("token_ids")).count() == 0
     assert found.count() == docs.count()
