@@ -178,26 +178,14 @@ def composite_density(e: Element, body_links: float) -> float:
 
 
 def main_element(root: Element) -> Element:
-    """The element with the highest sum of child densities that passes the threshold of the body path.
-
-    Where the page marks its article, the whole marked element is taken: the one around the chosen
-    element, or the one that holds most of the chosen element's text.
-    """
+    """The element with the highest sum of child densities that passes the threshold of the body path."""
     order = measure(root)
     up = dense = max(order, key=lambda e: e.total)
     least = dense.density
     while up is not None:
         least = min(least, up.density)
         up = up.parent
-    chosen = max((e for e in order if e.density >= least), key=lambda e: e.total)
-    up, marked = chosen, None
-    while up is not None:
-        marked = up if up.name in ("article", "main") else marked
-        up = up.parent
-    if marked is not None:
-        return marked
-    inside = [e for e in measure(chosen) if e.name in ("article", "main") and 2 * e.chars > chosen.chars]
-    return max(inside, key=lambda e: e.chars, default=chosen)
+    return max((e for e in order if e.density >= least), key=lambda e: e.total)
 
 
 def text_of(element: Element) -> str:

@@ -3,9 +3,11 @@
 import math
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,6 +28,19 @@ def test_main_text_of_made_up_pages():
     assert html_text.main_text("<div>" * 3000 + "deep text" + "</div>" * 10) == "deep text"
 
 
+def test_density_decides_whatever_the_tags_say(data_dir):
+    # Made up: the story shares its marked element with teasers that no class or tag tells apart.
+    story = "".join(f"<p>Paragraph {i} of the story, with enough words in it to be read as running text.</p>" for i in range(6))
+    teasers = "".join(f"<li><a href=/{i}>Another story {i}</a></li>" for i in range(8))
+    page = f"<body><main><div>{story}</div><div><ul>{teasers}</ul></div></main></body>"
+    want = html_text.text_of(html_text.tree(story))
+    assert html_text.main_text(page) == html_text.main_text(page.replace("main>", "div>")) == want
+    for page in pq.read_table(f"{data_dir}/sf0.001/pages.parquet")["html"].to_pylist():
+        article = page[page.index("<article>") : page.index("</article>")]
+        want = html_text.text_of(html_text.tree(article))
+        assert html_text.main_text(re.sub("<(/?)article>", r"<\1div>", page)) == html_text.main_text(page) == want
+
+
 def test_extraction_keeps_every_row(spark):
     rows = [(1, "u", None), (2, None, "<p>a  b</p>"), (2, None, "<p>a  b</p>")]
     found = html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
