@@ -20,6 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from paddock.llm import texts
 from paddock.llm.components import components, spanning_links
@@ -158,10 +159,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     ``component_id`` is the smallest ``doc_id`` reachable over links between fingerprints at most
     ``distance`` bits apart. Empty and null texts have fingerprint zero and are linked like any
     other; repeated rows stay repeated; further columns are ignored; an empty table gives no rows.
+    Fingerprints that only documents without a ``doc_id`` have link with nothing.
     """
     prints = stored(fingerprints(docs, shingle), "fingerprints")
     classes = prints.groupBy("fp").agg(F.min("doc_id").alias("node"))
-    found = components(links(classes, distance))
+    found = components(links(classes.where(F.col("node").isNotNull()), distance))
     named = classes.join(found, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
     return prints.join(named, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
@@ -169,6 +171,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
 
 
 def keep_first(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """The documents without near duplicates: of each component the one with the smallest ``doc_id`` stays."""
-    kept = near_duplicates(docs, shingle, distance).where(F.col("doc_id") == F.col("component_id"))
-    return docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi")
+    """The documents without near duplicates: of each component the one with the smallest ``doc_id`` stays.
+
+    Of several rows with that ``doc_id`` one stays. Rows without a ``doc_id`` all stay, and nothing
+    counts as a copy of them.
+    """
+    named = docs.where(F.col("doc_id").isNotNull())
+    first = F.when(F.col("doc_id") == F.col("component_id"), F.conv("fingerprint", 16, -10).cast("long"))
+    ids = near_duplicates(named, shingle, distance).groupBy("doc_id").agg(F.count("*").alias("rows"), F.min(first).alias("_fp"))
+    kept = ids.where(F.col("_fp").isNotNull())
+    single = named.join(kept.where("rows = 1").select("doc_id"), "doc_id", "left_semi")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in texts.chunks(batches, "text"):
+            yield batch.append_column("_fp", pa.array(batch_fingerprints(batch.column("text"), shingle).view(np.int64)))
+
+    # Rows of one doc_id may differ in their text; the one that stays must be no copy of another document.
+    repeated = kept.where("rows > 1").select("doc_id", "_fp")
+    marked = named.join(repeated.select("doc_id"), "doc_id", "left_semi")
+    marked = marked.mapInArrow(run, StructType([*marked.schema.fields, StructField("_fp", LongType())]))
+    several = marked.join(repeated, ["doc_id", "_fp"], "left_semi").dropDuplicates(["doc_id"]).drop("_fp")
+    return docs.where(F.col("doc_id").isNull()).unionByName(single).unionByName(several)

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +78,16 @@ def test_simhash_matches_brute_force(spark, monkeypatch):
     assert {r.doc_id for r in kept.collect()} == {i for i, r in found.items() if r.component_id == i}
 
 
+def test_rows_without_or_with_the_same_id(spark):
+    a, b, c = ("".join(f"{word}{i} " for i in range(50)) for word in ("red", "green", "blue"))
+    rows = [(None, a), (None, a), (None, c), (5, a), (5, a), (7, b), (7, a), (8, b), (9, None), (9, None)]
+    kept = simhash.keep_first(frame(spark, rows))
+    assert kept.columns == ["doc_id", "text", "note"]
+    found = Counter((r.doc_id, r.text) for r in kept.collect())
+    assert found == {(None, a): 2, (None, c): 1, (5, a): 1, (7, b): 1, (9, None): 1}
+    assert simhash.near_duplicates(frame(spark, rows)).count() == len(rows)
+
+
 def test_position_sets_cover_every_choice_of_equal_bytes():
     from itertools import combinations
 
