@@ -108,6 +108,6 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str) -> Data
     )
     return (
         local.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+        .withColumn(name, F.col("_offset") + F.col("_local"))
         .drop("_pid", "_local", "_offset")
     )

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import circuits, cleaning, evaluation, features, profile, race_eve, splits
-from paddock.plans import models, reports, stacking, trials
+from paddock.plans import models, reports, stacking, trials, tuning
 from paddock.plans.inputs import RaceData
-from paddock.session import scratch_path
+from paddock.session import lasting_path, scratch_path
 from paddock.sources import incremental, landing
 from paddock.sources.tables import table_path, write_table
 from paddock.streaming import results as results_stream
@@ -406,3 +406,88 @@ def leak_impact(spark: SparkSession, root: str, stored: str | None = None) -> Da
     d = RaceData(spark, root, reuse={"cleaned", "qualifying", "weather", "features", "strict_features"}, stored=stored)
     strict = splits.twelve_feature_frame(splits.training_frame(d.strict_features), d.strict_extended)
     return trials.leak_impact(splits.twelve_feature_frame(d.training, d.extended), strict)
+
+
+def _grid(spark: SparkSession, root: str, search: str | None, stored: str | None, most_fits: int | None) -> DataFrame:
+    training = RaceData(spark, root, reuse={"training"}, stored=stored).training
+    folds = splits.contiguous_folds(training)
+    return tuning.grid_search_cv(training, folds, search or lasting_path(spark, "grid_search"), most_fits=most_fits)
+
+
+def grid_search_cv(spark: SparkSession, root: str, search: str | None = None, stored: str | None = None,
+                   most_fits: int | None = None) -> DataFrame:
+    """Cross-validated error of all 1,500 grid candidates of the four tree learners.
+
+    This is by far the longest job. Finished fits are stored under ``search`` (by default in the shared
+    checkpoint folder), so a stopped run goes on when it is called again; ``most_fits`` ends it early.
+    """
+    return _grid(spark, root, search, stored, most_fits)
+
+
+def tune_hyperparameters(spark: SparkSession, root: str, out: str | None = None, search: str | None = None,
+                         stored: str | None = None) -> DataFrame:
+    """The whole tuning run: finish the grid search, write its report as CSV to ``out`` and return it."""
+    grid = _grid(spark, root, search, stored, None)
+    return tuning.write_report(grid, out or scratch_path(spark, "tuning_results"))
+
+
+def tuning_report(spark: SparkSession, root: str, search: str | None = None, stored: str | None = None) -> DataFrame:
+    """Per model and parameter, the values tried and the best candidate's value and error.
+
+    This and the next four reports show the stored grid search as far as it has come and fit nothing
+    themselves; errors are null until `grid_search_cv` has scored a model's candidates.
+    """
+    return tuning.tuning_report(_grid(spark, root, search, stored, 0))
+
+
+def cv_summary(spark: SparkSession, root: str, search: str | None = None, stored: str | None = None) -> DataFrame:
+    """Best, mean and worst error per model of the stored grid search."""
+    return tuning.cv_summary(_grid(spark, root, search, stored, 0))
+
+
+def metrics_long(spark: SparkSession, root: str, search: str | None = None, stored: str | None = None) -> DataFrame:
+    """`cv_summary` as one row per model and metric."""
+    return tuning.metrics_long(cv_summary(spark, root, search, stored))
+
+
+def best_tuned_model(spark: SparkSession, root: str, search: str | None = None, stored: str | None = None) -> DataFrame:
+    """Models of the stored grid search by their best error, with the winner."""
+    return tuning.best_tuned_model(tuning_report(spark, root, search, stored))
+
+
+def tuned_param_lookup(spark: SparkSession, root: str, model: str = "random_forest", search: str | None = None,
+                       stored: str | None = None) -> DataFrame:
+    """One model's parameters with the values tried and the best ones."""
+    return tuning.tuned_param_lookup(tuning_report(spark, root, search, stored), model)
+
+
+def _twelve(spark: SparkSession, root: str, stored: str | None) -> RaceData:
+    return RaceData(spark, root, reuse={"features", "training", "twelve"}, stored=stored)
+
+
+def _trials(d: RaceData, search: str | None, trials: int, most_fits: int | None = None) -> DataFrame:
+    path = search or lasting_path(d.spark, "holdout_search")
+    return tuning.holdout_search(d.twelve, stacking.TWELVE_FEATURES, path, trials=trials, most_fits=most_fits)
+
+
+def holdout_search(spark: SparkSession, root: str, search: str | None = None, stored: str | None = None,
+                   trials: int = 150, most_fits: int | None = None) -> DataFrame:
+    """Validation error of seeded random trials of the two fast boosters; stored and continued like the grid search."""
+    return _trials(_twelve(spark, root, stored), search, trials, most_fits)
+
+
+def stack_tuned(spark: SparkSession, root: str, search: str | None = None, stored: str | None = None,
+                trials: int = 150) -> DataFrame:
+    """MAE per base and stack on twelve features, with the parameters of the best stored trials.
+
+    Trials that the store lacks are fitted first.
+    """
+    d = _twelve(spark, root, stored)
+    return stacking.stack_tuned(d.twelve, tuning.best_trials(_trials(d, search, trials)))
+
+
+def train_report(spark: SparkSession, root: str, search: str | None = None, stored: str | None = None,
+                 trials: int = 150) -> DataFrame:
+    """The whole training run: holdout MAE of baselines, single models and the three stacks."""
+    d = _twelve(spark, root, stored)
+    return reports.train_report(d.training, d.twelve, tuning.best_trials(_trials(d, search, trials)))

@@ -124,9 +124,14 @@ def abs_error_mean(pred: str | Column, label: str = LABEL) -> Column:
     return F.avg(F.abs(p - F.col(label)))
 
 
+def weighted(rows: DataFrame) -> DataFrame:
+    """The rows that a learner is fitted on: those of seasons that have a weight."""
+    return rows.where(F.col("weight").isNotNull())
+
+
 def _frames(training: DataFrame, feature_cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     rows = assemble(training, feature_cols)
-    train = persisted(rows.where(F.col("split") == "train"))
+    train = persisted(weighted(rows.where(F.col("split") == "train")))
     test = rows.where(F.col("split") == "test")
     return train, test
 

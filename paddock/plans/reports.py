@@ -1,19 +1,16 @@
-"""End-to-end training and tuning runs reported as holdout or cross-validated MAE.
+"""Reports on a feature table, and the holdout errors of every model in one table.
 
-`train_report` builds the feature table, training frame and extended features once (they are
-checkpointed and reused by every fit) and reports baselines, single models and the three
-stacks. Rankings are made among finishers only: non-finishers are excluded before any model
-is fitted or any prediction ranked, so ranked errors assume the finishers are known.
+Rankings are made among finishers only: non-finishers are excluded before any model is fitted or any
+prediction ranked, so ranked errors assume the finishers are known.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.operators import evaluation, features, profile, splits
-from paddock.plans import models, stacking, tuning
-from paddock.plans.inputs import RaceData
+from paddock.operators import evaluation, features, profile
+from paddock.plans import models, stacking
 
 NOTE = "Non-finishers were excluded before fitting and before ranking; ranked errors assume the finishers are known."
 
@@ -53,39 +50,26 @@ def feature_reports(table: DataFrame, training: DataFrame) -> DataFrame:
     return out
 
 
-def train_report(spark: SparkSession, root: str, trials: int = 150) -> DataFrame:
-    d = RaceData(spark, root, reuse={"features", "training"})
-    training = d.training
-    twelve = splits.twelve_feature_frame(training, d.extended).checkpoint(eager=True)
+def train_report(training: DataFrame, twelve: DataFrame, tuned: dict[str, dict[str, float]]) -> DataFrame:
+    """``model, mae, rows``: holdout MAE of the baselines, the single models and the three stacks.
+
+    ``twelve`` holds the training rows with all twelve features, ``tuned`` the parameters found for the
+    tuned stack. Both frames are read many times, so pass stored or checkpointed ones.
+    """
+    spark = training.sparkSession
     base = evaluation.baseline_mae(training).first()
-    rows = [("grid_baseline", base["grid_mae"], base["n"]), ("form_baseline", base["form_mae"], base["n"])]
-    linear = models.linear_model(training).first()
-    rows.append(("linear", linear["test_mae"], base["n"]))
-    for name, label in (("random_forest", "random_forest"), ("boost_fast", "boost_fast")):
-        r = models.single_model(training, name).first()
-        rows.append((label, r["test_mae"], r["n_test"]))
-    test_rows = training.where(F.col("split") == "test").count()
-    stack = stacking.stage_maes(stacking.fit_stack(training, stacking.BASE_FEATURES)).where(
-        (F.col("model") == "stack") & (F.col("stage") == "test")
-    ).first()
-    rows.append(("stack", stack["mae"], test_rows))
-    tuned = tuning.best_trials(tuning.holdout_search(twelve, stacking.TWELVE_FEATURES, trials=trials))
-    tuned_maes = stacking.stack_tuned(twelve, tuned).where((F.col("model") == "stack") & (F.col("stage") == "test")).first()
-    twelve_test = twelve.where(F.col("split") == "test").count()
-    rows.append(("stack_tuned", tuned_maes["mae"], twelve_test))
-    delta = stacking.stack_delta_rank(twelve)
-    agg = delta.agg(
-        models.abs_error_mean("raw_finish").alias("raw"),
-        models.abs_error_mean(F.col("predicted_position").cast("double")).alias("ranked"),
-        F.count(F.lit(1)).alias("n"),
+    figures = [("grid_baseline", base["grid_mae"], base["n"]), ("form_baseline", base["form_mae"], base["n"])]
+    figures.append(("linear", models.linear_model(training).first()["test_mae"], base["n"]))
+    for name in ("random_forest", "boost_fast"):
+        single = models.single_model(training, name).first()
+        figures.append((name, single["test_mae"], single["n_test"]))
+    test_stack = (F.col("model") == "stack") & (F.col("stage") == "test")
+    n_twelve = twelve.where(F.col("split") == "test").count()
+    figures.append(("stack", stacking.stack_holdout(training).where(test_stack).first()["mae"], base["n"]))
+    figures.append(("stack_tuned", stacking.stack_tuned(twelve, tuned).where(test_stack).first()["mae"], n_twelve))
+    delta = stacking.stack_delta_rank(twelve).agg(
+        models.abs_error_mean("raw_finish"), models.abs_error_mean(F.col("predicted_position").cast("double"))
     ).first()
-    rows += [("stack_delta_raw", agg["raw"], agg["n"]), ("stack_delta_ranked", agg["ranked"], agg["n"])]
+    figures += [("stack_delta_raw", delta[0], n_twelve), ("stack_delta_ranked", delta[1], n_twelve)]
     print(NOTE)
-    return spark.createDataFrame(rows, "model string, mae double, rows bigint")
-
-
-def tune_hyperparameters(spark: SparkSession, root: str, out: str, grids: dict | None = None) -> DataFrame:
-    """Grid-search the four tree learners on weighted training rows and write the tuning table."""
-    d = RaceData(spark, root, reuse={"training"})
-    folds = splits.contiguous_folds(d.training)
-    return tuning.tune_hyperparameters(spark, d.training, folds, out, grids)
+    return spark.createDataFrame(figures, "model string, mae double, rows bigint")

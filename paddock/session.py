@@ -54,3 +54,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one job's written tables."""
     root = ensure_checkpoint_dir(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def lasting_path(spark: SparkSession, name: str) -> str:
+    """A folder under the shared checkpoint folder that later sessions find again.
+
+    Only a session without ``spark.checkpoint.dir`` gets one that is new each time.
+    """
+    return os.path.join(spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark), name)

@@ -80,3 +80,11 @@ def test_leaderboard_ranks_and_compares_to_baseline(spark):
     assert out["linear_model"]["place"] == 2 and not out["linear_model"]["is_winner"]
     assert out["grid_baseline"]["change_pct"] == 0.0
     assert out["random_forest"]["change_pct"] == pytest.approx(10.0)
+
+
+def test_seasons_without_a_weight_are_left_out_of_fits(frame):
+    df, *_ = frame
+    unweighted = df.where(F.col("split") == "train").withColumns({"weight": F.lit(None).cast("double"), "finish_position": F.lit(500.0)})
+    found, expected = (models.linear_model(rows, FEATURES).orderBy("term").collect() for rows in (df.unionByName(unweighted), df))
+    assert [r.term for r in found] == [r.term for r in expected]
+    assert np.allclose([r.coefficient for r in found], [r.coefficient for r in expected], rtol=1e-9)
