@@ -337,51 +337,46 @@ def stack_delta_rank(spark: SparkSession, root: str, stored: str | None = None)
 
 
 def upsert_results(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the exports batch by batch into a stored raw table under the shared checkpoint folder."""
-    d = RaceData(spark, root)
-    return incremental.upsert_results(spark, d.tables, scratch_path(spark, "upsert_results"))
+    """Merge the exports batch by batch into stored results under the shared checkpoint folder."""
+    return incremental.upsert_results(spark, RaceData(spark, root).tables, scratch_path(spark, "upsert_results"))
 
 
-def resume_collection(spark: SparkSession, root: str, runs_of: int = 2) -> DataFrame:
-    """Land results, qualifying and weather session by session, stopping after `runs_of` batches and
+def resume_collection(spark: SparkSession, root: str) -> DataFrame:
+    """Land results, qualifying and weather in slices of sessions, stopping after every second slice and
     restarting until nothing is pending; returns the landed results."""
-    d = RaceData(spark, root)
     state = scratch_path(spark, "resume_collection")
-    sessions = d.tables.session_loads.where(F.col("outcome") == "ok").select("session_key").distinct().count()
-    job = incremental.ResumableCollection(spark, d.tables, state, sessions_per_batch=max(1, -(-sessions // 4)))
-    while job.run(max_batches=runs_of):
+    while incremental.ResumableCollection(spark, RaceData(spark, root).tables, state).run(most_slices=2):
         pass
-    return job.read("results")
+    return incremental.ResumableCollection(spark, RaceData(spark, root).tables, state).read("results")
 
 
-def stream_results_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the exports into stored raw and cleaned tables; returns the cleaned table."""
-    d = RaceData(spark, root)
-    tables = results_stream.ResultTables.under(scratch_path(spark, "stream_results"))
+def _streamed_results(spark: SparkSession, root: str, name: str) -> str:
+    t = RaceData(spark, root).tables
+    folder = scratch_path(spark, name)
     results_stream.run_results_stream(
-        spark, table_path(root, "race_results"), d.tables.event_schedule, d.tables.session_loads, tables
+        spark, table_path(root, "race_results"), t.event_schedule, t.session_loads, f"{folder}/exports", f"{folder}/checkpoint"
     )
-    return results_stream.read_cleaned(spark, tables)
+    return f"{folder}/exports"
+
+
+def stream_results_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the exports into a stored table; returns the cleaned results that they add up to."""
+    return results_stream.read_cleaned(spark, _streamed_results(spark, root, "stream_results"))
 
 
 def live_standings_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the exports and keep driver standings per series and season current."""
-    d = RaceData(spark, root)
-    tables = results_stream.ResultTables.under(scratch_path(spark, "live_standings"))
-    results_stream.run_results_stream(
-        spark, table_path(root, "race_results"), d.tables.event_schedule, d.tables.session_loads, tables
-    )
-    return results_stream.read_standings(spark, tables)
+    """Stream the exports into a stored table; returns the driver standings per series and season."""
+    return results_stream.read_standings(spark, _streamed_results(spark, root, "live_standings"))
 
 
 def stream_weather_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the weather samples into a per-race weather table; returns the table."""
-    d = RaceData(spark, root)
+    """Stream the weather samples into a stored table; returns the weather of each race."""
     folder = scratch_path(spark, "stream_weather")
+    loads = RaceData(spark, root).tables.session_loads
     weather_stream.run_weather_stream(
-        spark, table_path(root, "weather_samples"), d.tables.session_loads, f"{folder}/weather", f"{folder}/_checkpoint"
+        spark, table_path(root, "weather_samples"), loads, f"{folder}/samples", f"{folder}/checkpoint"
     )
-    return weather_stream.read_weather(spark, f"{folder}/weather")
+    return weather_stream.read_weather(spark, f"{folder}/samples")
 
 
 def feature_store_read(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:

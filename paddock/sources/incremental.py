@@ -1,145 +1,118 @@
 """Incremental landing: merging new export batches, and a resumable collection job.
 
-`upsert_results` merges batches of exports into the stored raw results table (latest export
-per driver-race wins; see `paddock.sources.storage`). `ResumableCollection` lands results,
-qualifying gaps and weather session by session. A run reads every landing table once and stages
-the rows of its sessions by batch; each batch is then written to its own folder, and only then is the batch recorded in a progress log, as one file that is there whole or
-not at all. A stop at any point leaves no partial rows visible (readers only see logged batches),
-and a restart skips logged sessions and rewrites an unlogged batch in place instead of doubling it.
+Both append to stored tables and let readers take what counts. `ResumableCollection` lands sessions slice
+by slice. A slice's rows are written first and its sessions are logged after that, so a stop loses one
+slice at most and readers never see part of one.
 """
 
 from __future__ import annotations
 
-import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from paddock import RACE
-from paddock.operators.windows import global_row_number
 from paddock.sources import landing
-from paddock.sources.storage import has_rows, remove_own
+from paddock.sources.schemas import RACE_RESULTS, SESSION_LAPS, WEATHER_SAMPLES
+from paddock.sources.storage import read_appended
 from paddock.sources.tables import Tables
-from paddock.streaming.results import as_raw_results, merge_exports, stored_raw
+from paddock.streaming.results import current_results, landable
 
 
 def export_batches(race_results: DataFrame, batches: int) -> list[DataFrame]:
     """Cut the exports into consecutive batches at quantiles of exported_at."""
-    ts = F.col("exported_at").cast("long")
     probs = [i / batches for i in range(1, batches)]
-    cuts = race_results.agg(F.percentile_approx(ts, probs, 10000)).first()[0] if probs else []
-    edges = [None, *cuts, None]
+    cuts = race_results.agg(F.percentile_approx(F.unix_micros("exported_at"), probs, 10000)).first()[0] if probs else []
+    # Compared as timestamps, the bounds reach the Parquet scan.
+    edges = [None, *[F.timestamp_micros(F.lit(c)) for c in cuts or []], None]
     out = []
     for lo, hi in zip(edges[:-1], edges[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (ts >= lo)
-        if hi is not None:
-            cond = cond & (ts < hi)
-        out.append(race_results.where(cond))
+        batch = race_results if lo is None else race_results.where(F.col("exported_at") >= lo)
+        out.append(batch if hi is None else batch.where(F.col("exported_at") < hi))
     return out
 
 
+def merge_exports(path: str, batch: DataFrame, event_schedule: DataFrame, session_loads: DataFrame) -> None:
+    """Merge one batch of race_results rows into the stored results, which `current_results` reads.
+
+    A later export takes the place of the stored one. An equal or earlier one changes nothing.
+    """
+    rows = landable(batch, event_schedule, session_loads)
+    rows.write.mode("append").partitionBy("season").parquet(path)
+
+
 def upsert_results(spark: SparkSession, tables: Tables, path: str, batches: int = 4) -> DataFrame:
-    """Merge the exports into the stored raw table batch by batch (the last batch twice, which
-    changes nothing) and return the stored table in the raw results shape."""
-    parts = export_batches(tables.race_results, batches)
-    for part in [*parts, parts[-1]]:
-        merge_exports(spark, path, part, tables.event_schedule, tables.session_loads)
-    return as_raw_results(stored_raw(spark, path))
+    """Merge the exports into the results stored at ``path`` batch by batch and return the stored results."""
+    for batch in export_batches(tables.race_results, batches):
+        merge_exports(path, batch, tables.event_schedule, tables.session_loads)
+    return current_results(spark, path)
 
 
-class ResumableCollection:
-    """Session-by-session landing of results, qualifying gaps and weather under one state folder."""
+PROGRESS = "session_key long, slice_id string"
 
-    OUTPUTS = ("results", "qualifying", "weather")
+# What is kept of a landed session: its exports, each driver's best laps and its distinct weather samples.
+LANDED = {
+    "results": StructType([f for f in RACE_RESULTS if f.name in ("session_key", "exported_at", *landing.RESULT_COLUMNS)]),
+    "qualifying": StructType([SESSION_LAPS[c] for c in ("session_key", *RACE, "session_type", "driver", "lap_ms")]),
+    "weather": StructType([WEATHER_SAMPLES[c] for c in ("session_key", *RACE, "sample_ts", "rainfall", "air_temp")]),
+}
 
-    def __init__(self, spark: SparkSession, tables: Tables, state: str, sessions_per_batch: int = 20000):
-        self.spark = spark
-        self.tables = tables
-        self.state = state
-        self.sessions_per_batch = sessions_per_batch
 
-    @property
-    def progress_path(self) -> str:
-        return f"{self.state}/progress"
+class ResumableCollection:
+    """Landing of results, qualifying gaps and weather under one state folder, in slices of sessions.
 
-    def progress(self) -> DataFrame:
-        if has_rows(self.spark, self.progress_path):
-            return self.spark.read.parquet(self.progress_path)
-        return self.spark.createDataFrame([], "session_key long, batch_id string")
+    Several sessions can hold the same race, so what is stored belongs to sessions, and `read` makes the
+    race tables from it.
+    """
 
-    def sessions(self) -> DataFrame:
-        """Successfully loaded sessions: the units of work."""
-        return self.tables.session_loads.where(F.col("outcome") == "ok").select("session_key").distinct()
+    def __init__(self, spark: SparkSession, tables: Tables, state: str, slices: int = 4):
+        self.spark, self.tables, self.state, self.slices = spark, tables, state, slices
+
+    def progress(self) -> DataFrame:
+        """The sessions landed so far, each with the slice that brought it."""
+        return read_appended(self.spark, f"{self.state}/progress", PROGRESS)
 
     def pending(self) -> DataFrame:
-        return self.sessions().join(self.progress().select("session_key"), "session_key", "left_anti")
-
-    def run(self, max_batches: int | None = None) -> int:
-        """Land pending sessions in batches; returns the number of batches written in this run."""
-        logged = self.progress().count()
-        todo = self.pending()
-        n = todo.count()
-        if n == 0:
-            return 0
-        batches = math.ceil(n / self.sessions_per_batch)
-        numbered = global_row_number(todo, [F.col("session_key")], "_i")
-        numbered = numbered.select(
-            "session_key", F.floor((F.col("_i") - 1) / self.sessions_per_batch).cast("int").alias("batch")
-        )
-        now = batches if max_batches is None else min(batches, max_batches)
-        numbered = numbered.where(F.col("batch") < now).persist()
-        staging = f"{self.state}/_staging/{uuid.uuid4().hex}"
-        staged = {name: self._stage(rows, f"{staging}/{name}") for name, rows in self._rows_of(numbered).items()}
-        for b in range(now):
-            batch_id = f"{logged:012d}-{b:06d}"
-            self._write_batch({name: rows.where(F.col("batch") == b) for name, rows in staged.items()}, batch_id)
-            sessions = numbered.where(F.col("batch") == b).select("session_key", F.lit(batch_id).alias("batch_id"))
-            sessions.coalesce(1).write.mode("append").parquet(self.progress_path)
-        numbered.unpersist()
-        remove_own(self.spark, staging)
-        return now
-
-    def _rows_of(self, sessions: DataFrame) -> dict[str, DataFrame]:
-        """What the landed tables need of the given sessions, with the further columns of `sessions`."""
+        """Sessions that have loaded but not landed, and the slice each belongs to."""
+        loaded = landing.usable_sessions(self.tables.session_loads)
+        left = loaded.join(self.progress().select("session_key"), "session_key", "left_anti")
+        return left.select("session_key", F.pmod(F.xxhash64("session_key"), F.lit(self.slices)).cast("int").alias("slice"))
+
+    def run(self, most_slices: int | None = None) -> int:
+        """Land pending sessions, one pass over the landing tables for each slice; returns how many slices had any."""
+        waiting = sorted(r[0] for r in self.pending().select("slice").distinct().collect())[:most_slices]
+        for number in waiting:
+            sessions = self.pending().where(F.col("slice") == number).select("session_key").persist()
+            slice_id = uuid.uuid4().hex
+            self._write(sessions, slice_id)
+            landed = sessions.select("session_key", F.lit(slice_id).alias("slice_id"))
+            landed.coalesce(1).write.mode("append").parquet(f"{self.state}/progress")
+            sessions.unpersist()
+        return len(waiting)
+
+    def _write(self, sessions: DataFrame, slice_id: str) -> None:
         t = self.tables
-        laps = t.session_laps.where(F.col("session_type") == "Q")
+        laps = t.session_laps.where(F.col("session_type") == "Q").join(sessions, "session_key", "left_semi")
+        per_driver = laps.groupBy("session_key", *RACE, "session_type", "driver").agg(F.min("lap_ms").alias("lap_ms"))
+        samples = t.weather_samples.join(sessions, "session_key", "left_semi")
         rows = {
-            "results": t.race_results,
-            "qualifying": laps.select("session_key", *RACE, "session_type", "driver", "lap_ms"),
-            "weather": t.weather_samples.select("session_key", *RACE, "sample_ts", "rainfall", "air_temp"),
-        }
-        return {name: df.join(sessions, "session_key") for name, df in rows.items()}
-
-    def _stage(self, rows: DataFrame, path: str) -> DataFrame:
-        rows.write.partitionBy("batch").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
-
-    def _write_batch(self, rows: dict[str, DataFrame], batch_id: str) -> None:
-        t = self.tables
-        outputs = {
-            "results": landing.collect_results(rows["results"], t.event_schedule, t.session_loads),
-            "qualifying": landing.collect_qualifying(rows["qualifying"], t.session_loads),
-            "weather": landing.collect_weather(rows["weather"], t.session_loads),
+            "results": t.race_results.join(sessions, "session_key", "left_semi"),
+            "qualifying": per_driver,
+            "weather": samples.select(*LANDED["weather"].fieldNames()).dropDuplicates(["session_key", "sample_ts"]),
         }
-        for name, df in outputs.items():
-            df.write.mode("overwrite").parquet(f"{self.state}/{name}/batch_id={batch_id}")
+        for name, df in rows.items():
+            stamped = df.select(*LANDED[name].fieldNames(), F.lit(slice_id).alias("slice_id"))
+            stamped.write.mode("append").partitionBy("slice_id").parquet(f"{self.state}/{name}")
 
     def read(self, name: str) -> DataFrame:
-        """One landed table: the rows of logged batches only."""
-        path = f"{self.state}/{name}"
-        logged = self.progress().select("batch_id").distinct()
-        if not has_rows(self.spark, path):
-            return self.spark.createDataFrame([], landing_schema(self.tables, name))
-        return self.spark.read.parquet(path).join(logged, "batch_id", "left_semi").drop("batch_id")
-
-
-def landing_schema(tables: Tables, name: str):
-    t = tables
-    if name == "results":
-        return landing.collect_results(t.race_results, t.event_schedule, t.session_loads).schema
-    if name == "qualifying":
-        return landing.collect_qualifying(t.session_laps, t.session_loads).schema
-    return landing.collect_weather(t.weather_samples, t.session_loads).schema
+        """One landed table, ``results``, ``qualifying`` or ``weather``, from the sessions that are logged."""
+        t = self.tables
+        stored = read_appended(self.spark, f"{self.state}/{name}", StructType([*LANDED[name].fields]).add("slice_id", StringType()))
+        rows = stored.join(self.progress().select("slice_id").distinct(), "slice_id", "left_semi").drop("slice_id")
+        if name == "results":
+            return landing.collect_results(rows, t.event_schedule, t.session_loads)
+        if name == "qualifying":
+            return landing.collect_qualifying(rows, t.session_loads)
+        return landing.collect_weather(rows, t.session_loads)

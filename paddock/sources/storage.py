@@ -1,157 +1,28 @@
-"""Partition-level upserts into stored Parquet tables, and filesystem helpers.
+"""Stored tables that only grow: batches are appended, and readers take the latest row of each key.
 
-A stored table is Parquet partitioned by season and by a hash bucket of the series, so that
-a batch touching a few series of one season rewrites only those few partitions instead of a
-whole season. An upsert reads only the partitions a batch touches, merges them with the
-batch, stages the merged partitions beside the table (a folder starting with '_' that readers
-ignore) and then overwrites just those partitions (dynamic partition overwrite). Merges are
-idempotent, so replaying a batch after a failure leaves the table unchanged.
-
-A complete staged copy is the commit record: if a stop interrupts the overwrite, the next read
-or merge finishes it from the staged copy, so stored rows are never lost. Every rewritten
-partition also holds one marker row, null but for the partition columns, so that a partition
-whose last row goes is overwritten too; `read_stored` leaves markers out.
+Appending needs no look at what is stored, costs the same however large the table is, and does no harm
+when a batch is appended again after a failure: the copies are equal, so one of them is read.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Number of series buckets per season in stored tables.
-SERIES_BUCKETS = 64
-PARTITIONS = ("season", "series_bucket")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def is_dir(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
-
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created (staging output); never called on inputs."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
 
-
-def has_rows(spark: SparkSession, path: str) -> bool:
-    if not exists(spark, path):
-        return False
-    fs, p = _fs(spark, path)
-    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
-
-
-def with_bucket(df: DataFrame, buckets: int = SERIES_BUCKETS) -> DataFrame:
-    """Adds the series bucket partition column."""
-    return df.withColumn("series_bucket", F.pmod(F.hash("series_id"), F.lit(buckets)))
-
-
-def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A stored table (with its partition columns), or an empty frame if none was written yet."""
-    finish_interrupted(spark, path)
-    if has_rows(spark, path):
-        return spark.read.parquet(path).where(F.col("series_id").isNotNull())
-    empty = spark.createDataFrame([], schema)
-    return empty if "series_bucket" in schema.fieldNames() else with_bucket(empty)
-
-
-def replace_partitions(
-    spark: SparkSession,
-    path: str,
-    rows: DataFrame,
-    partitions: Sequence[str] = PARTITIONS,
-    touched: DataFrame | None = None,
-) -> None:
-    """Overwrite the partitions present in `rows` or `touched`, leaving every other one as it is.
-
-    A partition that is only in `touched` ends up empty. The rows are first written to a staging
-    folder, so the overwrite never reads the partitions it replaces.
-    """
-    finish_interrupted(spark, path)
-    if touched is not None:
-        rows = rows.unionByName(touched.select(*partitions).distinct(), allowMissingColumns=True)
-    staging = f"{path}/_staging/{uuid.uuid4().hex}"
-    # One file per partition, instead of one from every task that holds some of its rows.
-    rows.repartition(*partitions).write.partitionBy(*partitions).parquet(staging)
-    _apply(spark, path, staging, partitions)
-    remove_own(spark, staging)
+def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:
+    """All rows appended so far, copies and outdated rows included; empty if nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def _apply(spark: SparkSession, path: str, staging: str, partitions: Sequence[str]) -> None:
-    if has_rows(spark, staging):
-        (
-            spark.read.parquet(staging)
-            .repartition(*partitions)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partitions)
-            .parquet(path)
-        )
-    fs, done = _fs(spark, f"{staging}/_APPLIED")
-    fs.create(done, True).close()
-
-
-def finish_interrupted(spark: SparkSession, path: str, partitions: Sequence[str] = PARTITIONS) -> None:
-    """Overwrite once more from staged copies that were complete when an earlier run stopped."""
-    fs, staged = _fs(spark, f"{path}/_staging")
-    if not fs.exists(staged):
-        return
-    folders = sorted(fs.listStatus(staged), key=lambda s: s.getModificationTime())
-    for folder in (s.getPath().toString() for s in folders):
-        if exists(spark, f"{folder}/_SUCCESS") and not exists(spark, f"{folder}/_APPLIED"):
-            _apply(spark, path, folder, partitions)
-
-
-def in_partitions(df: DataFrame, keys: DataFrame) -> DataFrame:
-    """Rows of the partitions in `keys`, read with partition filters.
-
-    There is one key per season and series bucket at most, so the keys are a small list.
-    """
-    found = [tuple(r) for r in keys.select(*PARTITIONS).distinct().collect()]
-    wanted = F.lit(False)
-    for season in sorted({s for s, _ in found}):
-        wanted = wanted | ((F.col("season") == season) & F.col("series_bucket").isin([b for s, b in found if s == season]))
-    return df.where(wanted)
-
-
-def _touched(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
-    return in_partitions(read_stored(spark, path, batch.schema), batch)
-
-
-def upsert_latest(spark: SparkSession, path: str, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
-    """Merge `batch` into the stored table so that each key keeps its row with the greatest `order`.
-
-    An equal or smaller `order` changes nothing and a new key is inserted. Only the
-    partitions the batch touches are read and rewritten.
-    """
-    batch = with_bucket(batch)
-    both = _touched(spark, path, batch).select(*batch.columns).unionByName(batch)
-    others = [c for c in batch.columns if c not in key and c not in order]
-    latest = both.groupBy(*key).agg(F.max(F.struct(*order, *others)).alias("_r")).select(*key, "_r.*")
-    replace_partitions(spark, path, latest.select(*batch.columns))
-
-
-def upsert_replace(spark: SparkSession, path: str, updates: DataFrame, key: Sequence[str]) -> None:
-    """Merge `updates` into the stored table: an updated key's row replaces the stored one."""
-    updates = with_bucket(updates)
-    current = _touched(spark, path, updates).select(*updates.columns)
-    kept = current.join(updates.select(*key), list(key), "left_anti")
-    replace_partitions(spark, path, kept.unionByName(updates))
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
 
 
 def stream_table(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
@@ -162,7 +33,18 @@ def stream_table(spark: SparkSession, path: str, schema, max_files: int | None =
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if is_dir(spark, path):
+    if _is_folder(spark, path):
         return reader.parquet(path)
     folder, name = path.rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(folder)
+
+
+def append_stream(rows: DataFrame, path: str, checkpoint: str, partition_by: str | None = "season") -> None:
+    """Append everything that a stream has to offer by now to a stored table, then stop.
+
+    Spark's file sink writes each micro-batch exactly once, also when the stream is started again.
+    """
+    writer = rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.trigger(availableNow=True).start().awaitTermination()

@@ -1,95 +1,43 @@
-"""Streaming ingest of race result exports into the raw and cleaned results tables.
-
-Exports stream in any order. Each micro-batch keeps the usable, scheduled rows, and is
-merged into the stored raw table where the latest export of every driver-race wins
-(`upsert_latest`); the partitions it touched (season and series bucket) are then re-cleaned
-into the cleaned table, and the driver standings of those partitions are recomputed. The merge is idempotent, so a micro-batch
-replayed after a restart (from the stream checkpoint) changes nothing, and a correction that
-arrives days later still replaces the earlier export.
+"""Exports read as a stream, and the results and standings that they add up to.
+
+Each micro-batch keeps the exports of usable sessions in scheduled rounds and appends them to a stored
+table, partitioned by season. The results are the latest stored export of every driver-race, so a
+correction counts from the moment it lands, in whatever order exports arrive.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
+from paddock import RACE, ROW_KEY
 from paddock.functions.columns import nan_to_null
 from paddock.operators.cleaning import clean_results
-from paddock.sources.landing import keep_usable, scheduled_rounds
+from paddock.sources.landing import keep_usable, latest_exports, scheduled_rounds
 from paddock.sources.schemas import RACE_RESULTS
-from paddock.sources.storage import (
-    finish_interrupted,
-    in_partitions,
-    read_stored,
-    replace_partitions,
-    stream_table,
-    upsert_latest,
-    with_bucket,
-)
+from paddock.sources.storage import append_stream, read_appended, stream_table
 
-RAW_KEY = ("series_id", "season", "round", "driver_id")
-RAW_ORDER = ("exported_at", "session_key")
-STORED_RAW_COLUMNS = (
-    "series_id", "season", "round", "driver_id", "exported_at", "session_key", "driver_number",
-    "abbreviation", "full_name", "team_name", "grid_position", "position", "points", "status",
-    "event_name", "circuit_name",
+FROM_EXPORTS = (
+    *ROW_KEY, "exported_at", "session_key", "driver_number", "abbreviation", "full_name", "team_name",
+    "grid_position", "position", "points", "status",
 )
+STORED_EXPORTS = StructType([RACE_RESULTS[c] for c in FROM_EXPORTS]).add("event_name", StringType()).add("circuit_name", StringType())
 
 
-@dataclass(frozen=True)
-class ResultTables:
-    """Folders of the tables a results stream keeps current."""
-
-    raw: str
-    cleaned: str
-    standings: str
-    checkpoint: str
-
-    @classmethod
-    def under(cls, root: str) -> "ResultTables":
-        return cls(f"{root}/raw_results", f"{root}/cleaned_results", f"{root}/standings", f"{root}/_checkpoint")
-
-
-def landable(batch: DataFrame, event_schedule: DataFrame, session_loads: DataFrame) -> DataFrame:
-    """Rows of usable sessions in scheduled rounds, stamped with schedule names, NaN as NULL."""
-    usable = keep_usable(batch, session_loads)
-    named = usable.join(scheduled_rounds(event_schedule), ["series_id", "season", "round"], "inner")
-    return named.select(
-        *[
-            nan_to_null(c).alias(c) if c in ("grid_position", "position", "points") else F.col(c)
-            for c in STORED_RAW_COLUMNS
-        ]
-    )
-
-
-def merge_exports(spark: SparkSession, path: str, batch: DataFrame, event_schedule: DataFrame, session_loads: DataFrame) -> None:
-    """Merge one batch of race_results rows into the stored raw results table."""
-    upsert_latest(spark, path, landable(batch, event_schedule, session_loads), RAW_KEY, RAW_ORDER)
-
-
-def stored_raw(spark: SparkSession, path: str) -> DataFrame:
-    schema = landable(spark.createDataFrame([], RACE_RESULTS), _empty_schedule(spark), _empty_loads(spark)).schema
-    return read_stored(spark, path, schema)
-
+def landable(exports: DataFrame, event_schedule: DataFrame, session_loads: DataFrame) -> DataFrame:
+    """Exports of usable sessions in scheduled rounds, with the schedule's names and NaN as NULL."""
+    usable = keep_usable(exports.select(*FROM_EXPORTS), session_loads)
+    named = usable.join(scheduled_rounds(event_schedule), list(RACE), "inner")
+    clean = {c: nan_to_null(c) for c in ("grid_position", "position", "points")}
+    return named.withColumns(clean).select(*STORED_EXPORTS.fieldNames())
 
-def _empty_schedule(spark: SparkSession) -> DataFrame:
-    from paddock.sources.schemas import EVENT_SCHEDULE
 
-    return spark.createDataFrame([], EVENT_SCHEDULE)
-
-
-def _empty_loads(spark: SparkSession) -> DataFrame:
-    from paddock.sources.schemas import SESSION_LOADS
-
-    return spark.createDataFrame([], SESSION_LOADS)
-
-
-def as_raw_results(raw: DataFrame) -> DataFrame:
-    """The stored raw table in the shape of the raw results table (without the export stamp)."""
-    return raw.select(
-        "series_id", "season", "round", "driver_id", "driver_number", "abbreviation", "full_name", "team_name",
+def current_results(spark: SparkSession, path: str) -> DataFrame:
+    """The raw results table: the latest stored export of every driver-race."""
+    latest = latest_exports(read_appended(spark, path, STORED_EXPORTS), ROW_KEY)
+    return latest.select(
+        *ROW_KEY, "driver_number", "abbreviation", "full_name", "team_name",
         "grid_position", "position", "points", "status", "event_name", "circuit_name",
     )
 
@@ -104,59 +52,25 @@ def standings(cleaned: DataFrame) -> DataFrame:
     return per_driver.select("series_id", "season", "driver_id", "points_total", "races", pos.cast("int").alias("standings_pos"))
 
 
-def refresh_partitions(spark: SparkSession, tables: ResultTables, touched: DataFrame) -> None:
-    """Re-clean the touched (season, series bucket) partitions and recompute their standings.
-
-    A standings partition holds whole series, so recomputing it from the same partition of
-    the cleaned table is exact.
-    """
-    raw = in_partitions(stored_raw(spark, tables.raw), touched)
-    cleaned = with_bucket(clean_results(as_raw_results(raw)))
-    replace_partitions(spark, tables.cleaned, cleaned, touched=touched)
-    stored_clean = in_partitions(read_stored(spark, tables.cleaned, cleaned.schema), touched)
-    replace_partitions(spark, tables.standings, with_bucket(standings(stored_clean)), touched=touched)
-
-
 def run_results_stream(
     spark: SparkSession,
     race_results_path: str,
     event_schedule: DataFrame,
     session_loads: DataFrame,
-    tables: ResultTables,
+    path: str,
+    checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Process every export that has landed so far, then stop (restartable from its checkpoint)."""
-    stream = stream_table(spark, race_results_path, RACE_RESULTS, max_files_per_trigger)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        merge_exports(spark, tables.raw, batch, event_schedule, session_loads)
-        refresh_partitions(spark, tables, with_bucket(batch).select("season", "series_bucket").distinct())
-        batch.unpersist()
-
-    query = (
-        stream.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", tables.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
+    """Append every export that has landed so far to the table at ``path``, then stop; a restart goes on from there."""
+    exports = stream_table(spark, race_results_path, RACE_RESULTS, max_files_per_trigger)
+    append_stream(landable(exports, event_schedule, session_loads), path, checkpoint)
 
-def _current(spark: SparkSession, path: str) -> DataFrame:
-    finish_interrupted(spark, path)
-    return spark.read.parquet(path).where(F.col("series_id").isNotNull())
 
-
-def read_cleaned(spark: SparkSession, tables: ResultTables) -> DataFrame:
-    cols = (
-        "series_id", "season", "round", "driver", "driver_id", "driver_number", "driver_name", "team",
-        "grid_position", "finish_position", "points", "status", "event_name", "circuit", "dnf",
-    )
-    return _current(spark, tables.cleaned).select(*cols)
+def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
+    """The cleaned results table as of the exports stored by now."""
+    return clean_results(current_results(spark, path))
 
 
-def read_standings(spark: SparkSession, tables: ResultTables) -> DataFrame:
-    return _current(spark, tables.standings).select(
-        "series_id", "season", "driver_id", "points_total", "races", "standings_pos"
-    )
+def read_standings(spark: SparkSession, path: str) -> DataFrame:
+    """Driver standings per series and season as of the exports stored by now."""
+    return standings(read_cleaned(spark, path))

@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from paddock.operators.cleaning import clean_results
+from paddock.plans import jobs
 from paddock.sources import incremental, landing
 from paddock.sources.tables import Tables
 from paddock.streaming import results as results_stream
@@ -24,21 +25,21 @@ def test_results_stream_in_any_order_with_restart(spark, data_dir, tmp_path):
     rr = t.race_results.withColumn("_b", F.ntile(3).over(Window.orderBy(F.col("exported_at").desc(), "driver_id", "session_key")))
     for b in (1, 2, 3):
         rr.where(F.col("_b") == b).drop("_b").coalesce(1).write.mode("overwrite").parquet(f"{landed}/part{b}")
-    tables = results_stream.ResultTables.under(str(tmp_path / "out"))
+    table, checkpoint = str(tmp_path / "out"), str(tmp_path / "ck")
     src = str(tmp_path / "src")
     os.makedirs(src)
     for b in (1, 2, 3):
         files = [f for f in os.listdir(f"{landed}/part{b}") if f.endswith(".parquet")]
         os.link(f"{landed}/part{b}/{files[0]}", f"{src}/export{b}.parquet")
-        results_stream.run_results_stream(spark, src, t.event_schedule, t.session_loads, tables, max_files_per_trigger=1)
+        results_stream.run_results_stream(spark, src, t.event_schedule, t.session_loads, table, checkpoint, max_files_per_trigger=1)
     expected = clean_results(landing.collect_results(t.race_results, t.event_schedule, t.session_loads))
-    got = results_stream.read_cleaned(spark, tables)
+    got = results_stream.read_cleaned(spark, table)
     assert _same(got, expected)
     # A restart with nothing new, and a repeated export file, change nothing.
     files = [f for f in os.listdir(f"{landed}/part2") if f.endswith(".parquet")]
     os.link(f"{landed}/part2/{files[0]}", f"{src}/export2_again.parquet")
-    results_stream.run_results_stream(spark, src, t.event_schedule, t.session_loads, tables)
-    assert _same(results_stream.read_cleaned(spark, tables), expected)
+    results_stream.run_results_stream(spark, src, t.event_schedule, t.session_loads, table, checkpoint)
+    assert _same(results_stream.read_cleaned(spark, table), expected)
 
 
 def test_weather_stream_counts_repeats_once(spark, data_dir, tmp_path):
@@ -61,26 +62,59 @@ def test_weather_stream_counts_repeats_once(spark, data_dir, tmp_path):
     assert joined.where((F.col("w") != F.col("is_wet_race")) | (F.abs(F.col("t") - F.col("air_temp")) > 1e-9)).count() == 0
 
 
+def _landed_alike(job, t):
+    assert _same(job.read("results"), landing.collect_results(t.race_results, t.event_schedule, t.session_loads))
+    assert _same(job.read("qualifying"), landing.collect_qualifying(t.session_laps, t.session_loads))
+    weather = [
+        {tuple(r) for r in df.select("series_id", "season", "round", "is_wet_race", F.round("air_temp", 9)).collect()}
+        for df in (job.read("weather"), landing.collect_weather(t.weather_samples, t.session_loads))
+    ]
+    assert weather[0] == weather[1]
+
+
 def test_resumable_collection_survives_stops(spark, data_dir, tmp_path):
-    root = os.path.join(data_dir, "sf0.001")
-    t = Tables(spark, root)
-    job = incremental.ResumableCollection(spark, t, str(tmp_path / "state"), sessions_per_batch=20)
-    # A stop after writing a batch but before recording it: the batch is redone, not doubled.
-    pending = job.pending().orderBy("session_key").limit(20)
-    job._write_batch(job._rows_of(pending), "000000000000-000000")
-    while job.run(max_batches=1):
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    job = incremental.ResumableCollection(spark, t, str(tmp_path / "state"), slices=3)
+    # A stop after writing a slice but before logging it leaves rows that nobody sees.
+    job._write(job.pending().where("slice = 0").select("session_key"), "stopped")
+    assert job.read("results").isEmpty()
+    while job.run(most_slices=1):
         pass
-    expected = landing.collect_results(t.race_results, t.event_schedule, t.session_loads)
-    assert _same(job.read("results"), expected)
-    assert _same(job.read("qualifying"), landing.collect_qualifying(t.session_laps, t.session_loads))
+    _landed_alike(job, t)
     assert job.run() == 0
 
 
+def test_races_held_by_several_sessions_land_once(spark, data_dir, tmp_path):
+    """Made-up exports: every session a second time under a new key, its results a day later and better by a point."""
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    twice = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    for name in ("race_results", "session_laps", "weather_samples", "session_loads"):
+        rows = getattr(t, name)
+        again = rows.withColumn("session_key", F.col("session_key") + 10**9)
+        if name == "race_results":
+            again = again.withColumns({"exported_at": F.col("exported_at") + F.expr("interval 1 day"), "points": F.col("points") + 1})
+        twice.__dict__[name] = rows.unionByName(again)
+    job = incremental.ResumableCollection(spark, twice, str(tmp_path / "state"))
+    assert job.run() == 4
+    _landed_alike(job, twice)
+    assert job.read("results").count() == landing.collect_results(t.race_results, t.event_schedule, t.session_loads).count()
+
+
+def test_empty_landing_tables(spark, data_dir, tmp_path):
+    root = str(tmp_path / "empty")
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    for name in ("race_results", "event_schedule", "session_loads", "session_laps", "weather_samples"):
+        getattr(t, name).limit(0).coalesce(1).write.parquet(f"{root}/{name}.parquet")
+    for job in (jobs.upsert_results, jobs.resume_collection, jobs.stream_results_ingest, jobs.live_standings_stream, jobs.stream_weather_rollup):
+        assert job(spark, root).count() == 0
+
+
 def test_upsert_is_idempotent(spark, data_dir, tmp_path):
     root = os.path.join(data_dir, "sf0.001")
     t = Tables(spark, root)
     path = str(tmp_path / "raw")
     got = incremental.upsert_results(spark, t, path, batches=3)
+    incremental.merge_exports(path, incremental.export_batches(t.race_results, 3)[1], t.event_schedule, t.session_loads)
     expected = landing.collect_results(t.race_results, t.event_schedule, t.session_loads).drop("q1", "q2", "q3")
     assert _same(got, expected)
 
@@ -98,27 +132,6 @@ def test_sessions_that_load_later_still_land(spark, data_dir, tmp_path):
     assert _same(job.read("qualifying"), landing.collect_qualifying(t.session_laps, t.session_loads))
 
 
-def test_a_correction_can_empty_a_partition(spark, tmp_path):
-    from paddock.sources import storage
-
-    path = str(tmp_path / "table")
-    rows = storage.with_bucket(spark.createDataFrame([(1, 2024, 5.0), (2, 2024, 6.0)], "series_id long, season int, x double"))
-    storage.replace_partitions(spark, path, rows)
-    storage.replace_partitions(spark, path, rows.limit(0), touched=rows.where("series_id = 1"))
-    assert [r.series_id for r in storage.read_stored(spark, path, rows.schema).collect()] == [2]
-
-
-def test_an_interrupted_overwrite_is_finished(spark, tmp_path):
-    from paddock.sources import storage
-
-    path = str(tmp_path / "table")
-    rows = storage.with_bucket(spark.createDataFrame([(1, 2024, 5.0)], "series_id long, season int, x double"))
-    # The staged copy is complete, but nothing was written to the table itself.
-    rows.write.partitionBy(*storage.PARTITIONS).parquet(f"{path}/_staging/stopped")
-    for _ in range(2):
-        assert [r.x for r in storage.read_stored(spark, path, rows.schema).collect()] == [5.0]
-
-
 def test_global_numbers_are_gapless_with_carried_columns(spark):
     from paddock.operators.windows import global_row_number
 
