@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import (
+    bpe_stream,
     decontamination,
     embedding_dedup,
     html_text,
     language_model,
     lz_dedup,
     quality,
+    reversed_search,
     simhash,
     suffix_dedup,
     tokenization,
@@ -104,3 +106,16 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which pages to allow by their URL, and the rule that says so if there is one."""
     return url_filter.judge(table(spark, root, "pages"), URL_RULES)
+
+
+def word_token_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's ids under a tokenizer with word ends, and of the text they decode to."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    found = bpe_stream.tokenize(table(spark, root, "documents"), path)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return found.select("doc_id", "n_tokens", F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def item_rankings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that say most about each benchmark item."""
+    return reversed_search.search(table(spark, root, "documents"), table(spark, root, "benchmark"), most=10)
