@@ -27,7 +27,9 @@ MARK = "▁"
 #: Texts encoded at a time; their ids and offsets are held in memory together.
 TEXT_BYTES = 2 << 20
 #: Distinct words that a process remembers with their ids, about 200 bytes each.
-REMEMBERED = 250_000
+REMEMBERED = 400_000
+#: New words that are encoded as one text.
+JOINED = 64
 _WORD = re.compile(" *[^ ]+| +")
 
 
@@ -121,6 +123,7 @@ class Codec:
             bytes([int(p.piece[3:5], 16)]) if p.type == kind.BYTE else p.piece.replace(MARK, " ").encode()
             for p in model.pieces
         ]
+        self.begins = np.array([p.piece.startswith(MARK) for p in model.pieces])
         self.known: dict[str, bytes] = {}
 
     def encode(self, rows: list[str]) -> list[np.ndarray]:
@@ -132,13 +135,25 @@ class Codec:
         new = set(chain.from_iterable(parts))
         if len(self.known) + len(new) > REMEMBERED:
             self.known = {}
-        new = list(new.difference(self.known))
-        marked = [MARK + word.replace(" ", MARK) for word in new]
-        for word, e in zip(new, self.word.encode_batch_fast(marked, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(e.ids, np.int32).tobytes()
+        self._learn(new.difference(self.known))
         known = self.known.__getitem__
         return [np.frombuffer(b"".join(map(known, text)), np.int32) for text in parts]
 
+    def _learn(self, new: set[str]) -> None:
+        """Remember the ids of new words. Most are encoded many at a time and told apart by the pieces that begin with a mark."""
+        single = [word for word in new if not word or " " in word]
+        joined = list(new.difference(single))
+        blocks = [MARK + MARK.join(joined[at : at + JOINED]) for at in range(0, len(joined), JOINED)]
+        alone = [MARK + word.replace(" ", MARK) for word in single]
+        found = self.word.encode_batch_fast(blocks + alone, add_special_tokens=False)
+        for word, e in zip(single, found[len(blocks) :], strict=True):
+            self.known[word] = np.array(e.ids, np.int32).tobytes()
+        ids = np.array(list(chain.from_iterable(e.ids for e in found[: len(blocks)])), np.int32)
+        cuts = [*(4 * np.flatnonzero(self.begins[ids])).tolist(), 4 * len(ids)]
+        content = ids.tobytes()
+        for word, start, end in zip(joined, cuts[:-1], cuts[1:], strict=True):
+            self.known[word] = content[start:end]
+
     def decode(self, ids: list[np.ndarray]) -> list[str]:
         """The text of each list of ids."""
         if not self.by_word:
@@ -166,8 +181,8 @@ def tokenize(docs: DataFrame, model_path: str, threads: int = 2) -> DataFrame:
     """``doc_id, token_ids, n_tokens, round_trip, parity`` for every document.
 
     ``round_trip`` says whether decoding the ids gives the text back, and ``parity`` whether the
-    sentencepiece library gives the same ids; another split of the same text only shows there. Whole texts are encoded, without start or end tokens; a null
-    text counts as empty and has no tokens. The model file is read once where the plan is built and
+    sentencepiece library gives the same ids; another split of the same text only shows there. Whole
+    texts are encoded, without start or end tokens; a null text counts as empty and has no tokens. The model file is read once where the plan is built and
     sent along, so executors need no copy.
     """
     with open(model_path, "rb") as file:
