@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,8 +22,8 @@ from paddock.llm import texts
 
 #: Elements whose whole content is left out.
 SKIPPED = frozenset(
-    "script style noscript template svg math canvas iframe object audio video head nav header footer aside form "
-    "button select textarea input menu dialog figcaption".split()
+    "script style noscript template svg canvas iframe object audio video head nav header footer aside form "
+    "button select textarea input menu dialog".split()
 )
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -50,6 +51,11 @@ ASIDE = re.compile(
     r"related|recommended|comments?|disqus|replies|widget|toolbar|search|login|contentinfo|complementary)(?=$|[\s_-])",
     re.I,
 )
+#: Words that make such a name doubtful: ``content-sidebar-wrap`` can hold the article beside the sidebar.
+WRAPPER = re.compile(
+    r"(?:^|[_-])(?:wrap|wrapper|container|content|layout|page|main|body|site|inner|outer|has|no|with|without|open|closed)(?=$|[_-])",
+    re.I,
+)
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""",
@@ -68,6 +74,14 @@ class Element:
         self.name, self.parent, self.parts = name, parent, []
 
 
+def _aside(marks: str) -> int:
+    """Whether an element's attributes keep it out of the article: 0 no, 1 if it is small, 2 yes."""
+    if _HIDDEN.search(marks):
+        return 2
+    names = [name for value in _MARKS.findall(marks) for name in "".join(value).split() if ASIDE.search(name)]
+    return 2 if any(not WRAPPER.search(name) for name in names) else int(bool(names))
+
+
 def _end_of(page: str, name: str, at: int) -> tuple[int, int]:
     """Where the raw text of an element ends, and where reading goes on after its closing tag."""
     found = re.compile(rf"</{re.escape(name)}[^>]*(?:>|\Z)", re.I).search(page, at)
@@ -75,9 +89,23 @@ def _end_of(page: str, name: str, at: int) -> tuple[int, int]:
 
 
 def tree(page: str) -> Element:
-    """Read a page into elements, without those that cannot be part of an article."""
+    """Read a page into elements, without those that cannot be part of an article.
+
+    An element with a doubtful name stays if it holds most of the page's other text.
+    """
     root = here = Element("body", None)
-    at, size = 0, len(page)
+    at, size, doubtful = 0, len(page), []
+    #: How many elements of each name are open, so that a closing tag without one costs nothing.
+    is_open: Counter[str] = Counter()
+
+    def leave(last: Element) -> Element:
+        """Close all elements up to and with ``last``; returns the one around it."""
+        inner = here
+        while inner is not last.parent:
+            is_open[inner.name] -= 1
+            inner = inner.parent
+        return inner
+
     while at < size:
         found = _TOKEN.search(page, at)
         if found is None:
@@ -90,11 +118,11 @@ def tree(page: str) -> Element:
         if not name or name in ("html", "body"):
             continue
         if found[1]:
-            up = here
-            while up is not root and up.name != name:
-                up = up.parent
-            if up is not root:
-                here = up.parent
+            if is_open[name]:
+                up = here
+                while up.name != name:
+                    up = up.parent
+                here = leave(up)
             continue
         if name in VOID:
             if name in ("br", "hr"):
@@ -106,23 +134,29 @@ def tree(page: str) -> Element:
             while up is not root and up.name != closed and (up.name in INLINE or up.name == "p"):
                 up = up.parent
             if up.name == closed and up is not root:
-                here = up.parent
-        skipped = name in SKIPPED
-        if not skipped and marks and name not in ("article", "main"):
-            named = " ".join("".join(x) for x in _MARKS.findall(marks))
-            skipped = bool(named and ASIDE.search(named)) or bool(_HIDDEN.search(marks))
-        if skipped:
+                here = leave(up)
+        aside = 2 if name in SKIPPED else _aside(marks) if marks and name not in ("article", "main") else 0
+        if aside == 2:
             at = _end_of(page, name, at)[1] if name in RAW else _after(page, name, at)
             if name not in INLINE:
                 here.parts.append(None)
             continue
         child = Element(name, here)
         here.parts.append(child)
+        if aside:
+            doubtful.append(child)
         if name in RAW:
             stop, at = _end_of(page, name, at)
             child.parts.append(page[found.end() : stop])
         else:
             here = child
+            is_open[name] += 1
+    if doubtful:
+        measure(root)
+        for element in doubtful:
+            if 2 * element.chars <= root.chars:
+                parts = element.parent.parts
+                parts[next(i for i, part in enumerate(parts) if part is element)] = None
     return root
 
 
