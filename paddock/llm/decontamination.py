@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm import texts
+from paddock.llm.frames import pack, unpack
 
 #: Characters of a gram, at most eight: each is folded to a byte, so a gram is one 64-bit number.
 GRAM = 8
@@ -27,6 +29,8 @@ GRAM = 8
 RATE = 0.1
 #: Characters of benchmark text that go out to the tasks at a time; more items make more blocks.
 BLOCK_CHARS = 4 << 20
+#: Pairs of equal grams counted, and regions aligned, at a time.
+PAIRS, ALIGNED = 1 << 21, 1 << 12
 _SCALE = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 22
 #: Added to diagonals, so that they are never negative.
@@ -121,13 +125,17 @@ class Benchmark:
         at = np.flatnonzero(self.seen[(found * _SCALE) >> np.uint64(64 - _FILTER_BITS)])
         first = np.searchsorted(self.grams, found[at])
         count = np.searchsorted(self.grams, found[at], "right") - first
-        total = np.cumsum(count)
-        entry = np.arange(total[-1] if len(total) else 0) + np.repeat(first - total + count, count)
-        item, diagonal = self.owner[entry], np.repeat(at, count) - self.place[entry]
         # Bands are twice as wide as the diagonals of one copy and start at every half of that.
-        half = self.most[item] + 1
-        band = (diagonal + _ORIGIN) // half
-        keys, counts = np.unique((item.astype(np.int64) << 40) | band, return_counts=True)
+        total, keys, counts = np.cumsum(count), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        cuts = np.searchsorted(total, np.arange(0, total[-1] if len(total) else 0, PAIRS), "right")
+        for start, stop in pairwise([*cuts, len(at)]):
+            size = count[start:stop]
+            entry = np.arange(size.sum()) + np.repeat(first[start:stop] - np.cumsum(size) + size, size)
+            item, diagonal = self.owner[entry], np.repeat(at[start:stop], size) - self.place[entry]
+            band = (diagonal + _ORIGIN) // (self.most[item] + 1)
+            more, times = np.unique((item.astype(np.int64) << 40) | band, return_counts=True)
+            keys, place = np.unique(np.concatenate([keys, more]), return_inverse=True)
+            counts = np.bincount(place, np.concatenate([counts, times]), len(keys)).astype(np.int64)
         behind = np.searchsorted(keys, keys + 1)
         beside = np.zeros(len(keys), np.int64)
         match = behind < len(keys)
@@ -155,8 +163,18 @@ class Benchmark:
                     windows.append(data[start:stop])
         if not spots:
             return
-        chosen = np.array([i for _, i, _ in spots])
         found = []
+        for at in range(0, len(spots), ALIGNED):
+            found += self._verified(spots[at : at + ALIGNED], windows[at : at + ALIGNED])
+        # Neighbouring bands can show the same copy.
+        before = (-1, -1, 0, 0, 0)
+        for match in sorted(found):
+            if match[:2] != before[:2] or match[2] >= before[3]:
+                yield match
+                before = match
+
+    def _verified(self, spots: list[tuple[int, int, int]], windows: list[np.ndarray]) -> list[tuple[int, int, int, int, int]]:
+        chosen, found = np.array([i for _, i, _ in spots]), []
         ends = align([self.items[i] for i in chosen], windows, self.most[chosen])
         # Read backwards from its end, a copy ends where it starts.
         numbers = list(ends)
@@ -166,12 +184,22 @@ class Benchmark:
             row, i, base = spots[numbers[k]]
             edits, end = ends[numbers[k]]
             found.append((row, i, base + end - length, base + end, edits))
-        # Neighbouring bands can show the same copy.
-        before = (-1, -1, 0, 0, 0)
-        for match in sorted(found):
-            if match[:2] != before[:2] or match[2] >= before[3]:
-                yield match
-                before = match
+        return found
+
+
+def _indexes(benchmark: DataFrame, rate: float) -> Iterator[Broadcast[Benchmark]]:
+    """The benchmark's index, sent to all tasks in blocks of bounded size."""
+    spark = benchmark.sparkSession
+    items = benchmark.where(F.length("text") >= GRAM).select("item_id", "text")
+    blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS)
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        if rows:
+            yield spark.sparkContext.broadcast(Benchmark.of([r[0] for r in rows], [r[1] for r in rows], rate))
+
+
+def _matches(batch: pa.RecordBatch, index: Benchmark) -> list[tuple[int, int, int, int, int]]:
+    return list(index.matches(*code_points([text or "" for text in batch.column("text").to_pylist()])))
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, rate: float = RATE) -> DataFrame:
@@ -182,25 +210,17 @@ def leaks(docs: DataFrame, benchmark: DataFrame, rate: float = RATE) -> DataFram
     documents each give their own rows. The benchmark goes out to all tasks in blocks of bounded
     size, one after another, so it may be of any length; documents are never shuffled.
     """
-    spark = docs.sparkSession
-    items = benchmark.where(F.length("text") >= GRAM).select("item_id", "text")
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = -(-total // BLOCK_CHARS)
-    found = spark.createDataFrame([], _LEAKS)
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        if rows:
-            index = Benchmark.of([r[0] for r in rows], [r[1] for r in rows], rate)
-            part = _search(docs, spark.sparkContext.broadcast(index))
-            found = part if blocks == 1 else found.unionByName(part)
-    return found
+    found = None
+    for shared in _indexes(benchmark, rate):
+        part = _search(docs, shared)
+        found = part if found is None else found.unionByName(part)
+    return docs.sparkSession.createDataFrame([], _LEAKS) if found is None else found
 
 
 def _search(docs: DataFrame, shared: Broadcast[Benchmark]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.chunks(batches, "text", 1 << 20):
-            data, offsets = code_points([text or "" for text in batch.column("text").to_pylist()])
-            rows = list(shared.value.matches(data, offsets))
+            rows = _matches(batch, shared.value)
             if rows:
                 row, item, start, end, edited = (np.array(x) for x in zip(*rows, strict=True))
                 ids = [shared.value.ids[i] for i in item]
@@ -212,5 +232,19 @@ def _search(docs: DataFrame, shared: Broadcast[Benchmark]) -> DataFrame:
 
 
 def keep_clean(docs: DataFrame, benchmark: DataFrame, rate: float = RATE) -> DataFrame:
-    """The documents that hold no copy of a benchmark item, all columns as they were."""
-    return docs.join(leaks(docs, benchmark, rate).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents that hold no copy of a benchmark item, all columns as they were.
+
+    Each row is judged by its own text, so rows without ``doc_id`` or with a repeated one need no care.
+    """
+    def clean(shared: Broadcast[Benchmark]):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in texts.chunks(batches, "text", 1 << 20):
+                keep = np.ones(len(batch), bool)
+                keep[[match[0] for match in _matches(batch, shared.value)]] = False
+                yield batch.filter(pa.array(keep))
+        return run
+
+    kept = pack(docs, "text")
+    for shared in _indexes(benchmark, rate):
+        kept = kept.mapInArrow(clean(shared), kept.schema)
+    return unpack(kept, docs, "text")

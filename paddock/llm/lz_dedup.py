@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm import texts
-from paddock.llm.frames import tasks, whole_groups
+from paddock.llm.frames import pack, tasks, unpack, whole_groups
 from paddock.llm.repeats import Windows, covered, repeated_spans, with_spans
 
 _WORD = 8  # bytes of a word's hash
@@ -96,10 +96,10 @@ def cut_repeats(docs: DataFrame, width: int = 13) -> DataFrame:
     """The documents without the words that ``remove_repeats`` removes; all columns stay as they were.
 
     What stays on either side of a cut is joined by one space, and nothing else of the text
-    changes. Documents of which no word is left go; a column ``n_chars`` is set anew.
+    changes. Documents of which no word is left go; a column ``n_chars`` is set anew. Rows without
+    ``doc_id`` come neither before nor after others, so they stay whole and nothing is cut for them.
     """
-    others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    packed = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("others"))
+    packed = pack(docs.where(F.col("doc_id").isNotNull()), "doc_id", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.chunks(batches, "text"):
@@ -112,14 +112,13 @@ def cut_repeats(docs: DataFrame, width: int = 13) -> DataFrame:
                     runs = np.split(left, np.flatnonzero(np.diff(left) > 1) + 1) if len(left) else []
                     out[i] = b" ".join([plain[found.start[r[0]] : found.end[r[-1]]] for r in runs]).decode()
             keep = pa.array([not gone[a:b].all() or a == b for a, b in zip(found.bounds[:-1], found.bounds[1:], strict=True)])
-            columns = [batch.column("doc_id"), pa.array(out, pa.string()), batch.column("others")]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "others"]).filter(keep)
+            columns = [batch.column("doc_id"), pa.array(out, pa.string()), batch.column("rest")]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "rest"]).filter(keep)
 
-    cut = _marked(packed, width).mapInArrow(run, packed.schema)
-    cut = cut.select(*(c if c in ("doc_id", "text") else F.col(f"others.`{c}`") for c in docs.columns))
+    cut = unpack(_marked(packed, width).mapInArrow(run, packed.schema), docs, "doc_id", "text")
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut
+    return cut.union(docs.where(F.col("doc_id").isNull()))
 
 
 def remove_repeats(docs: DataFrame, width: int = 13) -> DataFrame:

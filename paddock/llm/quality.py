@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm import texts
+from paddock.llm.frames import pack, unpack
 
 #: Indicators are hashed into this many columns.
 WIDTH = 1 << 18
@@ -192,10 +193,10 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 def keep_good(docs: DataFrame, model: QualityModel, least: float) -> DataFrame:
     """The rows whose text scores at least ``least``, all columns as they were."""
-    shared, schema = docs.sparkSession.sparkContext.broadcast(model), docs.schema
+    shared, packed = docs.sparkSession.sparkContext.broadcast(model), pack(docs, "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.chunks(batches, "text"):
             yield batch.filter(pa.array(shared.value.scores(batch.column("text")) >= least))
 
-    return docs.mapInArrow(run, schema)
+    return unpack(packed.mapInArrow(run, packed.schema), docs, "text")

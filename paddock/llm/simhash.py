@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from paddock.llm import texts
 from paddock.llm.components import components, spanning_links
-from paddock.llm.frames import stored, tasks, whole_groups
+from paddock.llm.frames import pack, stored, tasks, unpack, whole_groups
 
 SEED = 42
 #: Fingerprints of one index list that a task compares with one another.
@@ -176,19 +176,19 @@ def keep_first(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFram
     Of several rows with that ``doc_id`` one stays. Rows without a ``doc_id`` all stay, and nothing
     counts as a copy of them.
     """
-    named = docs.where(F.col("doc_id").isNotNull())
+    named = pack(docs.where(F.col("doc_id").isNotNull()), "doc_id", "text")
     first = F.when(F.col("doc_id") == F.col("component_id"), F.conv("fingerprint", 16, -10).cast("long"))
-    ids = near_duplicates(named, shingle, distance).groupBy("doc_id").agg(F.count("*").alias("rows"), F.min(first).alias("_fp"))
-    kept = ids.where(F.col("_fp").isNotNull())
+    ids = near_duplicates(named, shingle, distance).groupBy("doc_id").agg(F.count("*").alias("rows"), F.min(first).alias("fp"))
+    kept = ids.where(F.col("fp").isNotNull())
     single = named.join(kept.where("rows = 1").select("doc_id"), "doc_id", "left_semi")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.chunks(batches, "text"):
-            yield batch.append_column("_fp", pa.array(batch_fingerprints(batch.column("text"), shingle).view(np.int64)))
+            yield batch.append_column("fp", pa.array(batch_fingerprints(batch.column("text"), shingle).view(np.int64)))
 
     # Rows of one doc_id may differ in their text; the one that stays must be no copy of another document.
-    repeated = kept.where("rows > 1").select("doc_id", "_fp")
+    repeated = kept.where("rows > 1").select("doc_id", "fp")
     marked = named.join(repeated.select("doc_id"), "doc_id", "left_semi")
-    marked = marked.mapInArrow(run, StructType([*marked.schema.fields, StructField("_fp", LongType())]))
-    several = marked.join(repeated, ["doc_id", "_fp"], "left_semi").dropDuplicates(["doc_id"]).drop("_fp")
-    return docs.where(F.col("doc_id").isNull()).unionByName(single).unionByName(several)
+    marked = marked.mapInArrow(run, StructType([*marked.schema.fields, StructField("fp", LongType())]))
+    several = marked.join(repeated, ["doc_id", "fp"], "left_semi").dropDuplicates(["doc_id"]).drop("fp")
+    return unpack(single.union(several), docs, "doc_id", "text").union(docs.where(F.col("doc_id").isNull()))

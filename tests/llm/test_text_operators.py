@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from paddock.llm import decontamination, html_text, language_model, quality, queries, tokenization, url_filter
 
 
@@ -41,6 +42,22 @@ def test_density_decides_whatever_the_tags_say(data_dir):
         assert html_text.main_text(re.sub("<(/?)article>", r"<\1div>", page)) == html_text.main_text(page) == want
 
 
+@pytest.mark.parametrize("wrapper", ["content-sidebar-wrap", "site has-sidebar", "page comments-open", "layout-with-nav"])
+def test_wrappers_named_after_what_they_also_hold(wrapper):
+    # Made up: the story, with a caption and a formula, in an element whose name speaks of something else.
+    story = "".join(f"<p>Paragraph {i} of the story, with enough words in it to be read as running text.</p>" for i in range(6))
+    story += "<figure><img src=x><figcaption>What the picture shows.</figcaption></figure><p>So <math><mi>a</mi><mo>=</mo><mn>1</mn></math> holds.</p>"
+    aside = '<div class="sidebar"><p>Short notes on other things.</p></div><div class="comments-wrapper"><p>Nice one, thank you!</p></div>'
+    page = f'<body><div class="site-title">Daily</div><div class="{wrapper}"><div>{story}</div>{aside}</div></body>'
+    found = html_text.main_text(page)
+    assert found == html_text.text_of(html_text.tree(story))
+    assert "What the picture shows." in found and "a=1 holds" in found.replace(" = ", "=")
+
+
+def test_closing_tags_without_an_opening_one():
+    assert html_text.main_text("<div>" * 2000 + "text" + "</b></i></section>" * 50_000 + " goes on") == "text goes on"
+
+
 def test_extraction_keeps_every_row(spark):
     rows = [(1, "u", None), (2, None, "<p>a  b</p>"), (2, None, "<p>a  b</p>")]
     found = html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
@@ -151,6 +168,43 @@ def test_leaks_with_edits_are_found_and_clean_texts_left_alone(spark):
     assert decontamination.leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_runs_of_one_character_are_counted_in_slices(monkeypatch):
+    # Made up: items and a text with long runs of dashes share a great many equal grams.
+    texts = [f"Heading {i} " + "-" * 200 + f" end {i} of this item" for i in range(20)]
+    text = "words before " + "-" * 4_000 + " words after " + texts[7] + " more"
+    index = decontamination.Benchmark.of(list(range(20)), texts, decontamination.RATE)
+    whole = list(index.matches(*decontamination.code_points([text])))
+    assert (0, 7) in {match[:2] for match in whole}
+    monkeypatch.setattr(decontamination, "PAIRS", 50_000)
+    monkeypatch.setattr(decontamination, "ALIGNED", 100)
+    assert list(index.matches(*decontamination.code_points([text]))) == whole
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a SentencePiece model")
+def test_pipeline_takes_odd_rows_and_names(spark, data_dir):
+    """Rows without id, repeated ids and clashing column names go through all stages; an item without id is removed."""
+    root = f"{data_dir}/sf0.001"
+    docs = queries.table(spark, root, "documents")
+    item = queries.table(spark, root, "benchmark").first().text
+    plain = docs.where("doc_id < 40")
+    text = docs.join(queries.table(spark, root, "labels").where("quality = 1"), "doc_id").orderBy("doc_id").first().text
+    given = [(None, text + " It has no id."), (None, text + " " + item), (10**7, text), (10**7, text), (10**7 + 1, None)]
+    odd = spark.createDataFrame(given, "doc_id long, text string")
+    for name, kind in plain.dtypes:
+        odd = odd if name in odd.columns else odd.withColumn(name, F.lit(None).cast(kind))
+    names = ["_", "_fp", "fp", "rest", "a.b", "score", "start"]
+    kept = plain.union(odd.select(plain.columns)).select("*", *[F.lit(i).alias(name) for i, name in enumerate(names)])
+    columns = kept.columns
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, root)
+        assert kept.columns == columns
+        kept = kept.persist()
+    nameless = [r.text for r in kept.where("doc_id is null").collect()]
+    assert nameless == [text + " It has no id."]
+    assert all(kept.select(*[f"`{n}`" for n in names]).distinct().first()[i] == i for i in range(len(names)))
+    assert corpus_pipeline.STAGES[-1][1](spark, kept, root).count() == kept.count()
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a SentencePiece model")
 def test_tokens_round_trip_and_match_the_library(spark, data_dir):
     docs = queries.table(spark, f"{data_dir}/sf0.001", "documents").select("doc_id", "text")
