@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import circuits, cleaning, evaluation, features, profile, race_eve, splits
-from paddock.plans import models, reports, stacking, trials, tuning
+from paddock.plans import dnf_risk as risk
+from paddock.plans import model_checks, models, reports, stacking, trials, tuning
 from paddock.plans.inputs import RaceData
 from paddock.session import lasting_path, scratch_path
 from paddock.sources import incremental, landing
@@ -336,6 +337,31 @@ def stack_delta_rank(spark: SparkSession, root: str, stored: str | None = None)
     return stacking.stack_delta_rank(RaceData(spark, root, reuse={"features", "twelve"}, stored=stored).twelve)
 
 
+def race_reports(spark: SparkSession, root: str, out: str | None = None, stored: str | None = None) -> DataFrame:
+    """A report for every holdout race on the positions-gained stack, written to ``out`` and read from there."""
+    d = RaceData(spark, root, reuse={"features", "twelve"}, stored=stored)
+    path = out or scratch_path(spark, "race_reports")
+    write_table(evaluation.race_reports(stacking.stack_delta_rank(d.twelve), d.features), path)
+    columns = ("race_label", "n", "model_mae", "grid_mae", "predicted_order", "actual_order", "podium_hits", "biggest_miss")
+    return spark.read.parquet(path).select("series_id", "season", "round", *columns)
+
+
+def season_backtest(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    """Error of every base learner in 2023, 2024 and 2025, each time fitted on the three seasons before."""
+    return model_checks.season_backtest(RaceData(spark, root, reuse={"strict_features"}, stored=stored).strict_features)
+
+
+def model_blind_spots(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    """Holdout error of every base learner for rookies, wet races and single circuits."""
+    d = RaceData(spark, root, reuse={"cleaned", "features", "training"}, stored=stored)
+    return model_checks.model_blind_spots(d.training, d.features, d.cleaned)
+
+
+def dnf_risk(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    """Every 2025 entrant's chance of not finishing."""
+    return risk.dnf_risk(RaceData(spark, root, reuse={"strict_features"}, stored=stored).strict_features)
+
+
 def upsert_results(spark: SparkSession, root: str) -> DataFrame:
     """Merge the exports batch by batch into stored results under the shared checkpoint folder."""
     return incremental.upsert_results(spark, RaceData(spark, root).tables, scratch_path(spark, "upsert_results"))

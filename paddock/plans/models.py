@@ -165,19 +165,29 @@ def linear_model(training: DataFrame, feature_cols: Sequence[str] = BASE_FEATURE
     )
 
 
-def model_suite(training: DataFrame, feature_cols: Sequence[str] = BASE_FEATURES) -> DataFrame:
-    """Holdout MAE of every base learner fitted on the training seasons, beside the grid baseline."""
-    train, test = _frames(training, feature_cols)
+def suite_predictions(training: DataFrame, feature_cols: Sequence[str] = BASE_FEATURES) -> DataFrame:
+    """The holdout rows with a column ``pred_<model>`` of every base learner fitted on the training seasons."""
+    train, scored = _frames(training, feature_cols)
     fitted = fit_all([((name, train, feature_cols), {"prediction_col": f"pred_{name}"}) for name in BASE_MODELS])
     train.unpersist()
-    scored = test
     for model in fitted:
         scored = model.transform(scored)
-    maes = scored.agg(
+    return scored
+
+
+def suite_errors(scored: DataFrame, *by: str) -> DataFrame:
+    """``by, n, model, mae``: rows and errors of every base learner and of the grid position in each group."""
+    maes = scored.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"),
         abs_error_mean(F.col("grid_position").cast("double")).alias("grid_baseline"),
         *[abs_error_mean(f"pred_{n}").alias(n) for n in BASE_MODELS],
     )
-    return maes.unpivot([], ["grid_baseline", *BASE_MODELS], "model", "mae")
+    return maes.unpivot([*by, "n"], ["grid_baseline", *BASE_MODELS], "model", "mae")
+
+
+def model_suite(training: DataFrame, feature_cols: Sequence[str] = BASE_FEATURES) -> DataFrame:
+    """Holdout MAE of every base learner fitted on the training seasons, beside the grid baseline."""
+    return suite_errors(suite_predictions(training, feature_cols)).drop("n")
 
 
 def model_leaderboard(suite: DataFrame) -> DataFrame:
