@@ -1,11 +1,12 @@
 """Text scores from a log-bilinear language model over word classes, trained with noise contrast.
 
 The most frequent words have a class each; all others share classes by their last two bytes, and
-the end of a text has its own. The model predicts a class from the one before it: the score of a
-pair is the product of two learned vectors plus a bias. It is trained in NumPy by
-noise-contrastive estimation on the pair counts of the whole training corpus, which Spark gathers,
-and a softmax over all classes gives normalised log-probabilities as one small matrix. Within a
-class a word has its share of the class's tokens, less the share kept for words never seen.
+the end of a text has its own. The number of classes grows with the vocabulary. The model predicts a
+class from each of the three before it: the score of a pair is the product of two learned vectors plus a
+bias. It is trained in NumPy by noise-contrastive estimation on the pair counts of the whole training
+corpus, which Spark gathers, and a softmax over all classes gives normalised probabilities as one matrix
+for each distance. The three are mixed by how well each explains the training texts. Within a class a
+word has its share of the class's tokens, less the share kept for words never seen.
 """
 
 from __future__ import annotations
@@ -21,24 +22,47 @@ from pyspark.sql import functions as F
 from paddock.llm import texts
 from paddock.llm.frames import stored
 
-#: Classes: frequent words first, then words by their ending, then the end of a text.
-FREQUENT, ENDINGS = 430, 81
-CLASSES = FREQUENT + ENDINGS + 1
-END = CLASSES - 1
+#: Words of context, and what each counts for before the mixture is fitted.
+PRIOR = np.array([0.6, 0.25, 0.15])
 #: Words whose counts go out to all tasks; the counts of others are joined.
 SENT = 400_000
 _SLOTS = 20
 _CHUNK = 8 << 20
 
 
+@dataclass(frozen=True)
+class Classes:
+    """Frequent words (their sorted hashes) have the first classes, then come ``endings`` classes, then the end of a text."""
+
+    frequent: np.ndarray
+    endings: int
+
+    @property
+    def end(self) -> int:
+        return len(self.frequent) + self.endings
+
+    def of(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        """The class of each word."""
+        shared = len(self.frequent) + endings % self.endings
+        if not len(self.frequent):
+            return shared
+        at = np.minimum(np.searchsorted(self.frequent, words), len(self.frequent) - 1)
+        return np.where(self.frequent[at] == words, at, shared)
+
+
+def class_count(kinds: int) -> int:
+    """How many classes a vocabulary gets: their pairs, three matrices of counts, must fit into a task."""
+    return 256 + int(4 * np.cbrt(kinds))
+
+
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes and ending classes of a batch, A-Z in lower case, and the range of each text's words."""
+    """Word hashes and endings of a batch, A-Z in lower case, and the range of each text's words."""
     data, offsets = texts.flat(column)
     data = texts.lower_ascii(data)
     found = texts.words(data, offsets)
     last = data[found.end - 1].astype(np.int64)
     before = np.where(found.end - found.start > 1, data[found.end - 2], 0)
-    return texts.word_hashes(data, found).view(np.int64), (last * 31 + before) % ENDINGS, found.bounds
+    return texts.word_hashes(data, found).view(np.int64), last * 31 + before, found.bounds
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -55,45 +79,62 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return found.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
 
 
-def _classes(words: np.ndarray, endings: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The class of each word; ``frequent`` holds the sorted hashes of the words with their own."""
-    if not len(frequent):
-        return FREQUENT + endings
-    at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
-    return np.where(frequent[at] == words, at, FREQUENT + endings)
-
-
-def _sequences(classes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every token's class, the class before it (the end class at a start), and its text's number."""
+def _sequences(classes: np.ndarray, bounds: np.ndarray, end: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Every token's class, the classes one, two and three before it (the end class before a text), and its text's number."""
     sizes = np.diff(bounds) + 1
     owner, ends = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - 1
-    now = np.full(len(owner), END)
+    now = np.full(len(owner), end)
     inside = np.ones(len(owner), bool)
     inside[ends] = False
     now[inside] = classes
-    return now, np.concatenate([[END], now[:-1]]), owner
+    place = np.arange(len(now)) - (ends - sizes + 1)[owner]
+    before = [np.where(place >= k, np.roll(now, k), end) for k in range(1, len(PRIOR) + 1)]
+    return now, before, owner
 
 
-def pair_counts(docs: DataFrame, frequent: np.ndarray) -> np.ndarray:
-    """How often each class follows each other class, a matrix of fixed size summed over all texts."""
+def pair_counts(docs: DataFrame, classes: Classes) -> np.ndarray:
+    """How often each class follows each other class at each distance, summed over all texts."""
+    size = classes.end + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES * CLASSES, np.int64)
+        total = np.zeros((len(PRIOR), size * size), np.int32)
         for batch in texts.chunks(batches, "text"):
             words, endings, bounds = tokens(batch.column("text"))
-            now, before, _ = _sequences(_classes(words, endings, frequent), bounds)
-            total += np.bincount(before * CLASSES + now, minlength=len(total))
+            now, before, _ = _sequences(classes.of(words, endings), bounds, classes.end)
+            for counts, context in zip(total, before):
+                pairs, n = np.unique(context * size + now, return_counts=True)
+                counts[pairs] += n.astype(np.int32)
         at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["pair", "n"])
+        for start in range(0, len(at), 1 << 18):
+            part = at[start : start + (1 << 18)]
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total.ravel()[part].astype(np.int64))], ["pair", "n"])
 
     found = docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(CLASSES * CLASSES)
+    out = np.zeros(len(PRIOR) * size * size)
     out[found["pair"].to_numpy()] = found["n"].to_numpy()
-    return out.reshape(CLASSES, CLASSES)
+    return out.reshape(len(PRIOR), size, size)
+
+
+def mixture(docs: DataFrame, classes: Classes, tables: np.ndarray) -> np.ndarray:
+    """The weight of each distance: its share in the probability of all training texts under `PRIOR`."""
+    shared = docs.sparkSession.sparkContext.broadcast(tables)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(PRIOR))
+        for batch in texts.chunks(batches, "text"):
+            words, endings, bounds = tokens(batch.column("text"))
+            now, before, _ = _sequences(classes.of(words, endings), bounds, classes.end)
+            each = np.stack([w * table[context, now] for w, table, context in zip(PRIOR, shared.value, before)])
+            total += (each / each.sum(0)).sum(1)
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(PRIOR))), pa.array(total)], ["distance", "share"])
+
+    found = docs.select("text").mapInArrow(run, "distance long, share double").groupBy("distance").agg(F.sum("share")).collect()
+    shares = np.array([share for _, share in sorted(found)])
+    return shares / shares.sum() if len(shares) and shares.sum() else PRIOR
 
 
-def train(pairs: np.ndarray, size: int = 32, noise: float = 10.0, steps: int = 250, rate: float = 0.05) -> np.ndarray:
-    """Log10 probability of each class after each other class, from their counts.
+def train(pairs: np.ndarray, size: int = 32, noise: float = 10.0, steps: int = 150, rate: float = 0.05) -> np.ndarray:
+    """Probability of each class after each other class, from their counts.
 
     The model learns to tell the corpus's pairs from ``noise`` times as many drawn by the classes'
     own frequency. All noise draws count with their expected number, so training has no sampling
@@ -102,12 +143,12 @@ def train(pairs: np.ndarray, size: int = 32, noise: float = 10.0, steps: int = 2
     share = (pairs.sum(0) + 1) / (pairs.sum() + len(pairs))
     drawn = noise * pairs.sum(1, keepdims=True) * share
     random = np.random.default_rng(5)
-    values = [random.normal(0, 0.1, (CLASSES, size)), random.normal(0, 0.1, (CLASSES, size)), np.log(share)[None]]
+    values = [*random.normal(0, 0.1, (2, len(pairs), size)), np.log(share)[None]]
     means, squares = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
     for step in range(1, steps + 1 if pairs.any() else 1):
         context, target, bias = values
         real = 1 / (1 + np.exp(np.clip(np.log(noise * share) - context @ target.T - bias, -50, 50)))
-        pull = (pairs * (1 - real) - drawn * real) / np.maximum(pairs.sum(), 1) * CLASSES
+        pull = (pairs * (1 - real) - drawn * real) / np.maximum(pairs.sum(), 1) * len(pairs)
         for k, slope in enumerate((pull @ target, pull.T @ context, pull.sum(0, keepdims=True))):
             means[k] += 0.1 * (slope - means[k])
             squares[k] += 0.01 * (slope**2 - squares[k])
@@ -115,16 +156,17 @@ def train(pairs: np.ndarray, size: int = 32, noise: float = 10.0, steps: int = 2
             values[k] = values[k] + rate * (1 - step / (steps + 1)) * change
     context, target, bias = values
     raw = context @ target.T + bias
-    raw -= raw.max(1, keepdims=True)
-    return (raw - np.log(np.exp(raw).sum(1, keepdims=True))) / np.log(10)
+    raw = np.exp(raw - raw.max(1, keepdims=True))
+    return raw / raw.sum(1, keepdims=True)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Class probabilities, the counts sent to all tasks in hash slots, and per class its tokens and unseen share."""
+    """Class probabilities by distance and their weights, the counts sent to all tasks in hash slots, and per shared class its tokens and unseen share."""
 
-    frequent: np.ndarray
-    table: np.ndarray
+    classes: Classes
+    tables: np.ndarray
+    weights: np.ndarray
     slot_words: np.ndarray
     slot_counts: np.ndarray
     tokens: int
@@ -137,6 +179,10 @@ class LanguageModel:
         """Log10 of the add-one estimate for tokens with these counts."""
         return np.log10((counts + 1) / (self.tokens + self.kinds + 1))
 
+    def class_scores(self, now: np.ndarray, before: list[np.ndarray]) -> np.ndarray:
+        """Log10 probability of each token's class after those before it."""
+        return np.log10(sum(w * table[context, now] for w, table, context in zip(self.weights, self.tables, before)))
+
 
 def most_frequent(counts: DataFrame, most: int) -> DataFrame:
     """The ``most`` rows of ``counts (word, n)`` with the highest ``n``, ties by word.
@@ -163,18 +209,21 @@ def fit(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
     words, n = top["word"].to_numpy(), top["n"].to_numpy()
     order = np.lexsort((words, -n))
     words, n = words[order], n[order]
-    frequent = np.sort(words[:FREQUENT])
+    size = class_count(int(totals[1]))
+    classes = Classes(np.sort(words[: size * 5 // 6]), size // 6)
+    frequent = docs.sparkSession.createDataFrame(pa.table({"word": classes.frequent}))
     slots = words.view(np.uint64) >> np.uint64(64 - _SLOTS)
     slot_words, slot_counts = np.zeros(1 << _SLOTS, np.int64), np.zeros(1 << _SLOTS, np.int64)
     slot_words[slots[::-1]], slot_counts[slots[::-1]] = words[::-1], n[::-1]  # the more frequent word stays
-    rare = counts.where(~F.col("word").isin(frequent.tolist())) if len(frequent) else counts
-    class_tokens, once = np.zeros(ENDINGS), np.zeros(ENDINGS)
-    for ending, total, single in rare.groupBy("ending").agg(F.sum("n"), F.count_if(F.col("n") == 1)).collect():
+    rare = counts.join(F.broadcast(frequent), "word", "left_anti").groupBy((F.col("ending") % classes.endings).alias("at"))
+    class_tokens, once = np.zeros(classes.endings), np.zeros(classes.endings)
+    for ending, total, single in rare.agg(F.sum("n"), F.count_if(F.col("n") == 1)).collect():
         class_tokens[ending], once[ending] = total, single
     # Words seen once stand for the share of words that are still to come.
     unseen = np.where(class_tokens > 0, (once + 0.5) / (class_tokens + 1), 1.0)
+    tables = np.stack([train(pairs) for pairs in pair_counts(docs, classes)]).astype(np.float32)
     model = LanguageModel(
-        frequent, train(pair_counts(docs, frequent)).astype(np.float32), slot_words, slot_counts,
+        classes, tables, mixture(docs, classes, tables), slot_words, slot_counts,
         int(totals[0]) + ends, int(totals[1]) + (ends > 0), ends, class_tokens, unseen,
     )
     return model, counts
@@ -192,15 +241,16 @@ def _score_known(docs: DataFrame, model: LanguageModel) -> DataFrame:
         inner = np.log10((1 - m.unseen) / np.maximum(m.class_tokens, 1) + 1e-300)
         for batch in texts.chunks(batches, "text"):
             words, endings, bounds = tokens(batch.column("text"))
-            classes = _classes(words, endings, m.frequent)
-            now, before, owner = _sequences(classes, bounds)
+            classes = m.classes.of(words, endings)
+            now, before, owner = _sequences(classes, bounds, m.classes.end)
+            endings %= m.classes.endings
             size = len(batch)
-            score = np.bincount(owner, m.table[before, now], size)
+            score = np.bincount(owner, m.class_scores(now, before), size)
             slot = words.view(np.uint64) >> np.uint64(64 - _SLOTS)
             count = np.where(m.slot_words[slot] == words, m.slot_counts[slot], 0)
             text, sent = np.repeat(np.arange(size), np.diff(bounds)), count > 0
             base = np.bincount(text[sent], m.base(count[sent]), size) + m.base(np.array(m.texts))
-            shared_class = sent & (classes >= FREQUENT)
+            shared_class = sent & (classes >= len(m.classes.frequent))
             own = np.log10(count[shared_class]) + inner[endings[shared_class]]
             score += np.bincount(text[shared_class], own, size)
             known = np.bincount(text[sent], minlength=size) + (m.texts > 0)

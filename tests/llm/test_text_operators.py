@@ -118,8 +118,19 @@ def test_most_frequent_words_with_ties(spark):
 
 
 def test_class_probabilities_are_normalised():
-    table = language_model.train(np.random.default_rng(2).integers(0, 5, (language_model.CLASSES,) * 2), steps=5)
-    assert np.allclose((10**table).sum(1), 1)
+    table = language_model.train(np.random.default_rng(2).integers(0, 5, (300, 300)), steps=5)
+    assert np.allclose(table.sum(1), 1)
+
+
+def test_classes_grow_with_the_vocabulary():
+    counts = [language_model.class_count(10**n) for n in range(3, 10)]
+    assert counts == sorted(set(counts)) and counts[-1] > 4000
+
+
+def test_contexts_stay_inside_a_text():
+    now, before, owner = language_model._sequences(np.array([4, 5, 6, 7]), np.array([0, 3, 3, 4]), 9)
+    assert now.tolist() == [4, 5, 6, 9, 9, 7, 9] and owner.tolist() == [0, 0, 0, 0, 1, 2, 2]
+    assert [b.tolist() for b in before] == [[9, 4, 5, 6, 9, 9, 7], [9, 9, 4, 5, 9, 9, 9], [9, 9, 9, 4, 9, 9, 9]]
 
 
 def fewest_edits(item, text):
