@@ -35,9 +35,9 @@ def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links (src, dst)``; the component is its smallest node.
 
     Alternates two steps until nothing changes: each node's larger neighbours are linked to its
-    smallest neighbour, then its smaller ones are. Both are grouped minima and joins, so a node
-    with very many links is combined before the exchange and split by the skew-join rule. The
-    number of rounds grows with the logarithm of the longest chain. Nodes without links, null
+    smallest neighbour, then its smaller ones are. Both are grouped minima and joins. A node with very
+    many links is combined before the exchange of a minimum, and as minima are stored, Spark can split
+    it in the joins too. The number of rounds grows with the logarithm of the longest chain. Nodes without links, null
     ends and an empty table give no rows.
     """
     src, dst = F.col("src"), F.col("dst")
@@ -49,8 +49,10 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         both = pairs.unionByName(pairs.select(dst.alias("src"), src.alias("dst")))
         low = both.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low"))
-        large = both.join(low, "src").where(dst > src).select(dst.alias("src"), F.col("low").alias("dst")).distinct()
-        least = large.groupBy("src").agg(F.min("dst").alias("low"))
+        low = stored(low, "minima")
+        large = both.join(low, "src").where(dst > src).select(dst.alias("src"), F.col("low").alias("dst"))
+        large = stored(large.distinct(), "links")
+        least = stored(large.groupBy("src").agg(F.min("dst").alias("low")), "minima")
         small = (
             large.join(least, "src")
             .select(F.explode(F.array(F.struct("dst", "low"), F.struct(F.col("src").alias("dst"), "low"))).alias("x"))
