@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.operators import cleaning, features, splits
+from paddock.plans import feature_store
 from paddock.sources import landing
 from paddock.session import ensure_checkpoint_dir
 from paddock.sources.tables import Tables
@@ -39,7 +40,10 @@ class RaceData:
         """A table written by `paddock.plans.runs` under `stored`, if one was given."""
         if self.stored is None:
             return None
-        return self.spark.read.parquet(f"{self.stored}/{name}").select(*columns)
+        table = self.spark.read.parquet(f"{self.stored}/{name}")
+        if "version" in table.columns:  # kept up to date by `paddock.plans.feature_store`
+            table = feature_store.latest_version(table)
+        return table.select(*columns)
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         if name not in self.reuse:

@@ -9,12 +9,14 @@ then read the table from there instead of building it again.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import circuits, cleaning, evaluation, features, profile, race_eve, splits
 from paddock.plans import dnf_risk as risk
-from paddock.plans import model_checks, models, reports, stacking, trials, tuning
+from paddock.plans import feature_store, model_checks, models, reports, stacking, trials, tuning
 from paddock.plans.inputs import RaceData
 from paddock.session import lasting_path, scratch_path
 from paddock.sources import incremental, landing
@@ -417,6 +419,14 @@ def feature_store_read(spark: SparkSession, root: str, stored: str | None = None
     return reports.feature_reports(d.features, d.training)
 
 
+def refresh_features(spark: SparkSession, root: str, since: datetime = datetime(2025, 9, 7, tzinfo=timezone.utc)) -> DataFrame:
+    """Store the feature table as it was at ``since``, bring it up to date and list every row that changed."""
+    tables = RaceData(spark, root).tables
+    path = f"{scratch_path(spark, 'refreshed')}/features"
+    feature_store.store_features(tables, path, since)
+    return feature_store.refresh_features(tables, path, since)
+
+
 def feature_trials(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """What each feature, added to the linear model in turn, does to the holdout error and the row count."""
     return trials.feature_trials(RaceData(spark, root, stored=stored).features)
