@@ -24,19 +24,10 @@ def _number(partition: tuple[str, ...], order: tuple[str, ...]) -> Column:
     return F.coalesce(F.sum(F.col("real").cast("int")).over(earlier), F.lit(0)) + 1
 
 
-def entrants(cleaned: DataFrame, qualifying: DataFrame, season: int) -> DataFrame:
-    """Qualifying drivers of a season with the grid their laps give, and who drove under their
-    abbreviation in the series' latest earlier race; driver_id and team are NULL for newcomers."""
-    place = F.row_number().over(Window.partitionBy(*RACE).orderBy(F.col("best_lap_ms").asc_nulls_last(), "driver"))
-    entries = qualifying.where(F.col("season") == season).select(
-        *RACE,
-        "driver",
-        place.alias("grid_position"),
-        group_median_fill("gap_to_pole", RACE).alias("gap_to_pole"),
-        F.lit(False).alias("real"),
-    )
+def _identified(cleaned: DataFrame, entries: DataFrame) -> DataFrame:
+    """Entries with the driver_id and team last seen under their abbreviation in an earlier race of the series."""
     raced = cleaned.groupBy(*RACE, "driver").agg(F.min(F.struct("driver_id", "team")).alias("known"))
-    both = entries.unionByName(raced.withColumn("real", F.lit(True)), allowMissingColumns=True)
+    both = entries.withColumn("real", F.lit(False)).unionByName(raced.withColumn("real", F.lit(True)), allowMissingColumns=True)
     earlier = (
         Window.partitionBy("series_id", "driver")
         .orderBy("season", "round", "real")
@@ -45,8 +36,21 @@ def entrants(cleaned: DataFrame, qualifying: DataFrame, season: int) -> DataFram
     return (
         both.withColumn("known", F.last("known", ignorenulls=True).over(earlier))
         .where(~F.col("real"))
-        .select(*RACE, "driver", "grid_position", "gap_to_pole", "known.driver_id", "known.team")
+        .select(*entries.columns, "known.driver_id", "known.team")
+    )
+
+
+def entrants(cleaned: DataFrame, qualifying: DataFrame, season: int) -> DataFrame:
+    """Qualifying drivers of a season with the grid their laps give, and who drove under their
+    abbreviation in the series' latest earlier race; driver_id and team are NULL for newcomers."""
+    place = F.row_number().over(Window.partitionBy(*RACE).orderBy(F.col("best_lap_ms").asc_nulls_last(), "driver"))
+    entries = qualifying.where(F.col("season") == season).select(
+        *RACE,
+        "driver",
+        place.alias("grid_position"),
+        group_median_fill("gap_to_pole", RACE).alias("gap_to_pole"),
     )
+    return _identified(cleaned, entries)
 
 
 def _driver_history(cleaned: DataFrame, entries: DataFrame) -> DataFrame:
@@ -79,6 +83,11 @@ def _driver_history(cleaned: DataFrame, entries: DataFrame) -> DataFrame:
     ).where(~F.col("real")).drop("real")
 
 
+def form_before_race(cleaned: DataFrame, entries: DataFrame) -> DataFrame:
+    """The weighted finish form of every ``(race, driver)`` entry as it stands before the race; NULL for newcomers."""
+    return _driver_history(cleaned, _identified(cleaned, entries)).select(*RACE, "driver", "weighted_finish_form")
+
+
 def _team_form(cleaned: DataFrame, entries: DataFrame, races: int = 3) -> DataFrame:
     """Per team and race to forecast, the team's mean finish over its previous races."""
     results = cleaned.groupBy(*TEAM_RACE).agg(F.avg("finish_position").alias("finish")).withColumn("real", F.lit(True))

@@ -21,6 +21,7 @@ from paddock.plans.inputs import RaceData
 from paddock.session import lasting_path, scratch_path
 from paddock.sources import incremental, landing
 from paddock.sources.tables import table_path, write_table
+from paddock.streaming import qualifying as qualifying_stream
 from paddock.streaming import results as results_stream
 from paddock.streaming import weather as weather_stream
 
@@ -407,6 +408,16 @@ def stream_weather_rollup(spark: SparkSession, root: str) -> DataFrame:
     return weather_stream.read_weather(spark, f"{folder}/samples")
 
 
+def live_race_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the qualifying laps into a stored table; returns grid place and estimated finish after every lap."""
+    d = RaceData(spark, root)
+    folder = scratch_path(spark, "live_estimates")
+    qualifying_stream.run_laps_stream(
+        spark, table_path(root, "session_laps"), d.tables.session_loads, f"{folder}/laps", f"{folder}/checkpoint"
+    )
+    return qualifying_stream.read_estimates(spark, f"{folder}/laps", d.cleaned)
+
+
 def feature_store_read(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """All feature-table reports in one long table, made from a stored feature table alone.
 

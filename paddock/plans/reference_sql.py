@@ -97,6 +97,7 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "stream_results_ingest": ("clean_results",),
     "stream_weather_rollup": ("collect_weather",),
     "live_standings_stream": ("clean_results",),
+    "live_race_estimates": ("clean_results",),
 }
 
 

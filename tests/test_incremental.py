@@ -9,6 +9,7 @@ from paddock.operators.cleaning import clean_results
 from paddock.plans import jobs
 from paddock.sources import incremental, landing
 from paddock.sources.tables import Tables
+from paddock.streaming import qualifying as laps_stream
 from paddock.streaming import results as results_stream
 from paddock.streaming import weather as weather_stream
 
@@ -62,6 +63,33 @@ def test_weather_stream_counts_repeats_once(spark, data_dir, tmp_path):
     assert joined.where((F.col("w") != F.col("is_wet_race")) | (F.abs(F.col("t") - F.col("air_temp")) > 1e-9)).count() == 0
 
 
+def test_late_laps_correct_only_what_follows(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.001")
+    t = Tables(spark, root)
+    cleaned = clean_results(landing.collect_results(t.race_results, t.event_schedule, t.session_loads)).persist()
+    src, table, checkpoint = (str(tmp_path / name) for name in ("laps", "stored", "ck"))
+    late = (F.col("lap_number") % 5 == 0) & (F.col("driver_number") % 2 == 0)
+
+    def arrive(laps):
+        laps.coalesce(1).write.mode("append").parquet(src)
+        laps_stream.run_laps_stream(spark, src, t.session_loads, table, checkpoint)
+        found = laps_stream.read_estimates(spark, table, cleaned).collect()
+        return {(r.session_key, r.driver, r.lap_number): r for r in found}
+
+    before = arrive(t.session_laps.where(~late))
+    after = arrive(t.session_laps.where(late))
+    first_late = {}
+    for key in after.keys() - before.keys():
+        first_late[key[0]] = min(after[key].ended_at, first_late.get(key[0], after[key].ended_at))
+    untouched = {k: r for k, r in before.items() if k[0] not in first_late or r.ended_at < first_late[k[0]]}
+    assert untouched and all(after[k] == r for k, r in untouched.items())
+    assert any(after[k] != r for k, r in before.items())
+    # Laps that land a second time change nothing.
+    assert arrive(t.session_laps.where(late)) == after
+    expected = jobs.live_race_estimates(spark, root).collect()
+    assert after == {(r.session_key, r.driver, r.lap_number): r for r in expected}
+
+
 def _landed_alike(job, t):
     assert _same(job.read("results"), landing.collect_results(t.race_results, t.event_schedule, t.session_loads))
     assert _same(job.read("qualifying"), landing.collect_qualifying(t.session_laps, t.session_loads))
@@ -105,7 +133,8 @@ def test_empty_landing_tables(spark, data_dir, tmp_path):
     t = Tables(spark, os.path.join(data_dir, "sf0.001"))
     for name in ("race_results", "event_schedule", "session_loads", "session_laps", "weather_samples"):
         getattr(t, name).limit(0).coalesce(1).write.parquet(f"{root}/{name}.parquet")
-    for job in (jobs.upsert_results, jobs.resume_collection, jobs.stream_results_ingest, jobs.live_standings_stream, jobs.stream_weather_rollup):
+    for job in (jobs.upsert_results, jobs.resume_collection, jobs.stream_results_ingest, jobs.live_standings_stream, jobs.stream_weather_rollup,
+                jobs.live_race_estimates, jobs.refresh_features):
         assert job(spark, root).count() == 0
 
 
