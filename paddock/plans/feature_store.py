@@ -134,7 +134,7 @@ def refresh_features(tables: Tables, path: str, since: datetime) -> DataFrame:
     spark = tables.spark
     stored = read_appended(spark, path, STORED)
     version = (stored.agg(F.max("version")).first()[0] or 0) + 1
-    old = latest_version(stored)
+    old = latest_version(stored).persist()
 
     # Cached, their true sizes are known, and small ones are broadcast to the scans of laps and samples.
     news = races_with_news(tables, since).persist()
@@ -151,13 +151,13 @@ def refresh_features(tables: Tables, path: str, since: datetime) -> DataFrame:
     skies = kept.select(*RACE, "is_wet_race", "air_temp").dropDuplicates(list(RACE))
     weather = skies.unionByName(landing.collect_weather(samples, tables.session_loads))
 
-    careers = cleaned.select("series_id", "driver_id").union(old.select("series_id", "driver_id")).distinct()
+    careers = cleaned.select("series_id", "driver_id").union(old.select("series_id", "driver_id")).distinct().persist()
     reached = _linked(news.select("series_id").distinct(), careers).persist()
     needed = _linked(reached, careers)
     new = feature_table(cleaned.join(needed, "series_id", "left_semi"), qualifying, weather)
     changes = changed_rows(*[df.join(reached, "series_id", "left_semi") for df in (old, new)])
     _append(changes.withColumn("version", F.lit(version).cast("long")), path)
-    for cached in (reached, cleaned, news):
+    for cached in (reached, careers, cleaned, news, old):
         cached.unpersist()
     written = read_appended(spark, path, STORED).where(F.col("version") == version)
     return written.select(*ROW_KEY, "change", "changed_columns")
