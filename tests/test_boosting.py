@@ -43,3 +43,23 @@ def test_a_tree_level_is_one_job(spark, rows):
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"boost {rounds}"))
 
     assert jobs(12) - jobs(2) == 10 * models.PRESETS["boost_slow"]["depth"]
+
+
+def _tasks_of_last_job(spark, group):
+    tracker = spark.sparkContext.statusTracker()
+    last = tracker.getJobInfo(max(tracker.getJobIdsForGroup(group)))
+    return tracker.getStageInfo(max(last.stageIds)).numTasks
+
+
+def test_tasks_follow_the_number_of_rows_not_of_partitions(spark, rows, monkeypatch):
+    def fitted(group):
+        spark.sparkContext.setJobGroup(group, "")
+        model = models.fit("boost_fast", rows, params={"rounds": 6, "colsample": 0.5})
+        return _tasks_of_last_job(spark, group), _predictions(model, rows)
+
+    assert rows.rdd.getNumPartitions() == 3
+    one_task, together = fitted("boost in one task")
+    monkeypatch.setattr(boosting, "TASK_ROWS", 200)
+    three_tasks, apart = fitted("boost in three tasks")
+    assert (one_task, three_tasks) == (1, 3)
+    assert np.allclose(together, apart, rtol=1e-9), "the rows that a tree draws don't depend on the tasks"
