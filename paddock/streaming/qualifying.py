@@ -7,6 +7,8 @@ lap corrects every estimate from its end on and none before it.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,6 +20,8 @@ from paddock.sources.schemas import SESSION_LAPS
 from paddock.sources.storage import append_stream, read_appended, stream_table
 
 STORED_LAPS = StructType([SESSION_LAPS[c] for c in ("session_key", *RACE, "driver", "lap_number", "lap_ms", "lap_start")])
+#: A task sorts its laps several times in memory, so their number per task stays the same however many are stored.
+LAPS_PER_TASK = 100_000
 
 
 def run_laps_stream(
@@ -74,10 +78,12 @@ def read_estimates(spark: SparkSession, path: str, cleaned: DataFrame) -> DataFr
     NULL for a driver without earlier results.
     """
     laps = read_appended(spark, path, STORED_LAPS)
+    parts = max(1, math.ceil(laps.count() / LAPS_PER_TASK))
     form = form_before_race(cleaned, laps.select(*RACE, "driver").distinct())
     estimate = F.col("provisional_grid") * F.lit(0.6) + F.col("weighted_finish_form") * F.lit(0.4)
     return (
-        provisional_grid(laps)
+        provisional_grid(laps.repartition(parts, "session_key"))
+        .repartition(parts, *RACE, "driver")
         .join(form, [*RACE, "driver"], "left")
         .select(
             "session_key", *RACE, "driver", "lap_number", "ended_at", "best_lap_ms", "provisional_grid", "gap_to_pole",

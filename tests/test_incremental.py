@@ -90,6 +90,19 @@ def test_late_laps_correct_only_what_follows(spark, data_dir, tmp_path):
     assert after == {(r.session_key, r.driver, r.lap_number): r for r in expected}
 
 
+def test_tasks_of_lap_estimates_follow_the_number_of_laps(spark, data_dir, tmp_path, monkeypatch):
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    cleaned = clean_results(landing.collect_results(t.race_results, t.event_schedule, t.session_loads))
+    path = str(tmp_path / "laps")
+    timed = t.session_laps.where("session_type = 'Q' and lap_ms is not null")
+    timed.select(*laps_stream.STORED_LAPS.fieldNames()).write.parquet(path)
+    together = laps_stream.read_estimates(spark, path, cleaned)
+    monkeypatch.setattr(laps_stream, "LAPS_PER_TASK", timed.count() // 20)
+    apart = laps_stream.read_estimates(spark, path, cleaned)
+    assert apart.rdd.getNumPartitions() >= 20
+    assert sorted(together.collect(), key=str) == sorted(apart.collect(), key=str)
+
+
 def _landed_alike(job, t):
     assert _same(job.read("results"), landing.collect_results(t.race_results, t.event_schedule, t.session_loads))
     assert _same(job.read("qualifying"), landing.collect_qualifying(t.session_laps, t.session_loads))
