@@ -1,4 +1,4 @@
-"""The block-wise booster against Spark ML's own, and what it asks of Spark."""
+"""Block-wise boosters and forests against Spark ML's own, and what they ask of Spark."""
 
 import numpy as np
 import pytest
@@ -30,6 +30,24 @@ def test_trees_equal_those_of_spark(rows, params):
         assert np.allclose(own.evaluateEachIteration(rows, loss), theirs.evaluateEachIteration(rows, loss), rtol=1e-9)
 
 
+def test_forest_without_draws_equals_that_of_spark(rows):
+    settings = models.estimator("random_forest", params={"trees": 3, "depth": 7, "min_leaf": 4}).setBootstrap(False)
+    own, theirs = boosting.fit(settings, rows), settings.fit(rows)
+    assert np.allclose(_predictions(own, rows), _predictions(theirs, rows), rtol=1e-9)
+    assert np.allclose(own.featureImportances.toArray(), theirs.featureImportances.toArray(), rtol=1e-9)
+
+
+def test_forest_is_as_good_as_that_of_spark_and_grows_its_trees_together(spark, rows):
+    spark.sparkContext.setJobGroup("forest", "")
+    own = models.fit("random_forest", rows)
+    per_tree_level = len(spark.sparkContext.statusTracker().getJobIdsForGroup("forest")) / (100 * 6)
+    theirs = models.estimator("random_forest").fit(rows)
+    errors = [m.transform(rows).agg(models.abs_error_mean("prediction")).first()[0] for m in (own, theirs)]
+    assert errors[0] == pytest.approx(errors[1], rel=0.03)
+    assert len({t.values.tobytes() for t in own.trees}) == 100, "every tree draws its own rows"
+    assert per_tree_level < 0.2
+
+
 def test_sampled_fits_repeat(rows):
     params = {"rounds": 10, "subsample": 0.6, "colsample": 0.5}
     first, second = (_predictions(models.fit("boost_fast", rows, params=params), rows) for _ in range(2))
